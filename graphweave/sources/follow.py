@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import latest_row
@@ -83,7 +84,22 @@ class FollowGraph:
 
     members: DataFrame        # current version per member, keyed ``id``
     edges: DataFrame          # clean edges, one per edge id
-    vertex_ids: DataFrame     # member ids plus edge ends
+    member_ids: DataFrame     # ``id`` of every members row (repeats included)
+
+    @property
+    def vertex_ids(self) -> DataFrame:
+        """Member ids plus edge ends, once each."""
+        return (self.member_ids.unionByName(
+            self.edges.select(F.explode(F.array("src", "dst")).alias("id"))).distinct())
+
+    def cached(self) -> "FollowGraph":
+        """The same graph with the clean edges persisted, for jobs that read them often."""
+        return FollowGraph(members=self.members,
+                           edges=self.edges.persist(StorageLevel.MEMORY_AND_DISK),
+                           member_ids=self.member_ids)
+
+    def release(self) -> None:
+        self.edges.unpersist()
 
     def graph(self, attrs: list[str] | None = None) -> Graph:
         """Graph over every vertex id with the chosen member attributes.
@@ -104,4 +120,4 @@ def load_follow_graph(spark: SparkSession, members_path: str, follows_path: str,
     members = read_members(spark, members_path)
     edges = clean_edges(read_follows(spark, follows_path), edge_columns)
     return FollowGraph(members=current_members(members), edges=edges,
-                       vertex_ids=vertex_ids(members, edges))
+                       member_ids=members.select(F.col("member_id").alias("id")))

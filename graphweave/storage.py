@@ -43,6 +43,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file from the driver, replacing it atomically by rename."""
+    fs, jpath = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(jpath):
+        fs.delete(jpath, False)
+    fs.rename(tmp, jpath)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+            stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> list:
     """Size and modification time of every input file, to key saved state."""
     out = []
@@ -71,7 +95,7 @@ def job_dir(spark: SparkSession, job: str, params: dict, inputs: list[str]) -> s
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage."""
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class RoundStore:
@@ -88,7 +112,7 @@ class RoundStore:
         self.spark = spark
         self.root = job_dir(spark, job, params, inputs)
         self.keep = keep
-        self._written: list[int] = []
+        self._written: dict[str, list[int]] = {}
 
     def _path(self, name: str, r: int) -> str:
         return f"{self.root}/{name}/round={r:06d}"
@@ -106,27 +130,16 @@ class RoundStore:
 
     def save(self, r: int, df: DataFrame, name: str = "state") -> DataFrame:
         out = write_table(df, self._path(name, r))
-        self._written.append(r)
-        stale = [x for x in self._written if x <= r - self.keep]
-        for x in stale:
+        written = self._written.setdefault(name, [])
+        written.append(r)
+        for x in [x for x in written if x <= r - self.keep]:
             delete_path(self.spark, self._path(name, x))
-            self._written.remove(x)
+            written.remove(x)
         return out
 
-    def save_extra(self, r: int, df: DataFrame, name: str) -> DataFrame:
-        """Save a side table of round ``r`` that is kept for the whole run."""
-        return write_table(df, self._path(name, r))
-
-    def load_all(self, name: str, upto: int) -> list[DataFrame]:
-        return [self.load(r, name) for r in range(1, upto + 1)
-                if path_exists(self.spark, self._path(name, r) + "/_SUCCESS")]
-
     def write_meta(self, meta: dict) -> None:
-        df = self.spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string")
-        df.coalesce(1).write.mode("overwrite").text(f"{self.root}/meta")
+        write_text(self.spark, f"{self.root}/meta.json", json.dumps(meta, sort_keys=True))
 
     def read_meta(self) -> dict | None:
-        if not path_exists(self.spark, f"{self.root}/meta/_SUCCESS"):
-            return None
-        rows = self.spark.read.text(f"{self.root}/meta").collect()
-        return json.loads(rows[0][0]) if rows else None
+        text = read_text(self.spark, f"{self.root}/meta.json")
+        return json.loads(text) if text else None
