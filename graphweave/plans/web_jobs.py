@@ -7,6 +7,8 @@ are parallel edges).  Stored weights and scores play no part in HITS.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.degrees import in_out_degrees, ranked_top
@@ -15,6 +17,8 @@ from ..sources.follow import edge_ends
 from ..storage import job_dir, write_table
 from .tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def _pages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, "web_pages"))
@@ -98,11 +102,12 @@ FROM v LEFT JOIN ends ON ends.id = v.id LEFT JOIN web_pages p ON p.page_id = v.i
 """
 
 
-def _hits(spark: SparkSession, base: str, num_iter: int | None, tol: float | None):
+def _hits(spark: SparkSession, base: str, num_iter: int | None, tol: float | None,
+          max_iter: int = 1000):
     edges = link_edges(spark, base).select("src", "dst").persist()
     ids = web_vertex_ids(spark, base, edges)
     job = "hits_until_stable" if tol is not None else "hits"
-    scores, rounds = hits(ids, edges, num_iter=num_iter, tol=tol, job=job)
+    scores, rounds = hits(ids, edges, num_iter=num_iter, tol=tol, max_iter=max_iter, job=job)
     edges.unpersist()
     return scores, rounds
 
@@ -117,12 +122,12 @@ def hits_until_stable(spark: SparkSession, base: str, tol: float = 1e-9,
                       max_iter: int = 1000) -> DataFrame:
     """HITS repeated until no score moves by more than ``tol``.
 
-    ``rounds`` reports how many rounds ran; the job raises if ``max_iter``
-    rounds pass without settling.
+    The number of rounds run is logged and kept in the run's metadata; the
+    job raises if ``max_iter`` rounds pass without settling.
     """
-    scores, rounds = _hits(spark, base, None, tol)
-    return scores.select(F.col("id").alias("page_id"), "hub", "authority",
-                         F.lit(rounds).alias("rounds"))
+    scores, rounds = _hits(spark, base, None, tol, max_iter)
+    log.info("HITS settled after %d rounds", rounds)
+    return scores.select(F.col("id").alias("page_id"), "hub", "authority")
 
 
 def hits_top_authorities(spark: SparkSession, base: str, n: int = 10,

@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself."""
     fs, jpath = _fs(spark, path)
