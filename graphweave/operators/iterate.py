@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import pathlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -86,6 +87,18 @@ class PartitionedEdges:
             self.spread.unpersist()
 
 
+def _code_version() -> str:
+    """Digest of the library's source, so saved rounds never outlive a code change."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def frame_key(frames: list[DataFrame]) -> list:
     """Identity of the inputs of a job: plan hashes plus the files they read."""
     out = []
@@ -104,7 +117,8 @@ class Rounds:
 
     def __init__(self, spark: SparkSession, job: str, params: dict, inputs: list[DataFrame],
                  keep: int | None = 2):
-        ident = json.dumps({"params": params, "inputs": frame_key(inputs)},
+        ident = json.dumps({"params": params, "inputs": frame_key(inputs),
+                            "code": CODE_VERSION},
                            sort_keys=True, default=str)
         digest = hashlib.sha1(ident.encode()).hexdigest()[:16]
         self.store = RoundStore(spark, job, {"run": digest}, [], keep=keep if keep else 10 ** 9)

@@ -5,6 +5,7 @@ taken from the ``TEST_DATA_DIR`` environment variable.
 """
 
 import os
+import tempfile
 
 import pytest
 
@@ -13,7 +14,9 @@ from graphweave.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8)
+    work = tempfile.mkdtemp(prefix="graphweave-test-")
+    s = build_session("local[4]", shuffle_partitions=8,
+                      extra={"spark.checkpoint.dir": work})
     yield s
 
 
