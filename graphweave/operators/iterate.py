@@ -23,13 +23,12 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import pathlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import shuffle_partitions
-from ..storage import RoundStore, input_fingerprint
+from ..storage import CODE_VERSION, RoundStore, input_fingerprint
 
 
 class PartitionedEdges:
@@ -87,18 +86,6 @@ class PartitionedEdges:
             self.spread.unpersist()
 
 
-def _code_version() -> str:
-    """Digest of the library's source, so saved rounds never outlive a code change."""
-    root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]
-
-
-CODE_VERSION = _code_version()
-
-
 def frame_key(frames: list[DataFrame]) -> list:
     """Identity of the inputs of a job: plan hashes plus the files they read."""
     out = []

@@ -12,12 +12,25 @@ from __future__ import annotations
 
 import hashlib
 import json
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .session import work_root
 
 
+def _code_version() -> str:
+    """Digest of the library's source, so saved state never outlives a code change."""
+    root = pathlib.Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

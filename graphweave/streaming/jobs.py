@@ -23,7 +23,7 @@ from ..plans.member_jobs import change_events, member_row_events
 from ..plans.tables import table_path
 from ..sources.edge_list import classify_lines
 from ..sources.follow import EDGE_COLUMNS, current_members
-from ..storage import is_directory, job_dir, path_exists, read_text, write_text
+from ..storage import CODE_VERSION, is_directory, job_dir, path_exists, read_text, write_text
 
 
 def table_stream(spark: SparkSession, base: str, name: str,
@@ -44,8 +44,12 @@ def table_stream(spark: SparkSession, base: str, name: str,
 
 
 def stream_dir(spark: SparkSession, job: str, base: str) -> str:
-    """Folder of one streaming job over one source folder (checkpoint and outputs)."""
-    return job_dir(spark, job, {"source": base.rstrip("/")}, [])
+    """Folder of one streaming job over one source folder (checkpoint and outputs).
+
+    Each release of the library keeps its own checkpoint, so a new release
+    rebuilds its outputs from the source instead of mixing with old ones.
+    """
+    return job_dir(spark, job, {"source": base.rstrip("/"), "release": CODE_VERSION}, [])
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn, mode: str = "append"):

@@ -40,3 +40,16 @@ CASES = [
 def test_matches_sql(spark, request, which, name, sql):
     base = request.getfixturevalue(which)
     assert_same(getattr(fr, name)(spark, base), duck(base), sql)
+
+
+def test_approx_degree_quantiles(spark, medium):
+    con = duck(medium)
+    degs = sorted(r[0] for r in con.execute(
+        "SELECT count(DISTINCT edge_id) FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL "
+        "GROUP BY dst").fetchall())
+    n = len(degs)
+    got = {r.q: r.in_degree for r in fr.approx_degree_quantiles(spark, medium).collect()}
+    assert sorted(got) == [0.5, 0.9, 0.99, 0.999]
+    for q, v in got.items():
+        lo, hi = max(0, int((q - 0.01) * n)), min(n - 1, int((q + 0.01) * n))
+        assert v in degs[lo:hi + 1]
