@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -117,8 +118,8 @@ class Rounds:
     def load(self, r: int, name: str = "state") -> DataFrame:
         return self.store.load(r, name)
 
-    def save(self, r: int, df: DataFrame, name: str = "state") -> DataFrame:
-        return self.store.save(r, df, name)
+    def save(self, r: int, df: DataFrame, name: str = "state", metrics=None):
+        return self.store.save(r, df, name, metrics)
 
     def meta(self) -> dict | None:
         return self.store.read_meta()
@@ -134,5 +135,23 @@ class Rounds:
         return self.store.latest(name) is not None
 
 
+@contextmanager
+def loop_settings(spark: SparkSession):
+    """Settings for the rounds of an iterative job, restored afterwards.
+
+    Adaptive re-planning is switched off inside the loop: the edges are
+    already partitioned and their hot ends split, and each round's state is
+    read back from files whose size the planner sees when it decides to
+    broadcast, so re-planning every stage would only add latency per round.
+    """
+    key = "spark.sql.adaptive.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 class DidNotSettle(RuntimeError):
     """An iteration reached its round limit without reaching its stopping condition."""

@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from .degrees import out_degrees
-from .iterate import DidNotSettle, PartitionedEdges, Rounds
+from .iterate import DidNotSettle, PartitionedEdges, Rounds, loop_settings
 
 
 def transition_weights(edges: DataFrame) -> DataFrame:
@@ -56,28 +56,31 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
     e = edges.select("src", "dst")
     params = {"num_iter": num_iter, "reset": reset_prob, "initial": initial_rank}
     rounds = Rounds(spark, job, params, [vertex_ids, e])
-    pe = PartitionedEdges(e, "src")
-    v = _vertex_table(vertex_ids, e, pe.n)
     start = initial_rank if initial_rank is not None else reset_prob
-    r0 = rounds.latest()
-    if r0 is None:
-        r0 = 0
-        state = v.select("id", "out_degree", F.lit(float(start)).alias("rank"))
-    else:
-        state = rounds.load(r0)
-    for r in range(r0 + 1, num_iter + 1):
-        share = state.filter(F.col("out_degree") > 0).select(
-            "id", (F.col("rank") / F.col("out_degree")).alias("share"))
-        contrib = (pe.gather(share).groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum("share").alias("s")))
-        state = v.join(contrib, "id", "left").select(
-            "id", "out_degree",
-            (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce("s", F.lit(0.0)))
-            .alias("rank"))
-        state = rounds.save(r, state)
-    pe.release()
-    v.unpersist()
-    out = state.select("id", "rank")
+    if num_iter == 0:
+        return vertex_ids.select("id", F.lit(float(start)).alias("rank"))
+    r0 = rounds.latest() or 0
+    if r0 < num_iter:
+        with loop_settings(spark):
+            pe = PartitionedEdges(e, "src")
+            v = _vertex_table(vertex_ids, e, pe.n)
+            if r0 == 0:
+                state = v.select("id", "out_degree", F.lit(float(start)).alias("rank"))
+            else:
+                state = rounds.load(r0)
+            for r in range(r0 + 1, num_iter + 1):
+                share = state.filter(F.col("out_degree") > 0).select(
+                    "id", (F.col("rank") / F.col("out_degree")).alias("share"))
+                contrib = (pe.gather(share).groupBy(F.col("dst").alias("id"))
+                           .agg(F.sum("share").alias("s")))
+                state = v.join(contrib, "id", "left").select(
+                    "id", "out_degree",
+                    (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce("s", F.lit(0.0)))
+                    .alias("rank"))
+                state = rounds.save(r, state)
+            pe.release()
+            v.unpersist()
+    out = rounds.load(num_iter).select("id", "rank")
     if normalize:
         total = out.agg(F.sum("rank")).scalar()
         count = out.agg(F.count(F.lit(1))).scalar()
@@ -92,27 +95,31 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
 
     Returns ``(ranks, rounds)`` where ``ranks`` is ``id, rank`` over every
     vertex.  Each round saves only the receivers' deltas; the rank is
-    ``reset_prob`` plus the sum of a vertex's deltas over all rounds.
+    ``reset_prob`` plus the sum of a vertex's deltas over all rounds.  How
+    many receivers still exceed ``tol`` is observed while a round is written,
+    so the stopping test costs no extra job.
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst")
     params = {"tol": tol, "reset": reset_prob}
     rounds = Rounds(spark, job, params, [vertex_ids, e], keep=None)
-    meta = rounds.meta()
-    pe = PartitionedEdges(e, "src")
-    v = _vertex_table(vertex_ids, e, pe.n)
-    r0 = rounds.latest("delta") or 0
-    if meta and meta.get("done"):
-        last = meta["rounds"]
-    else:
-        if r0 == 0:
+    meta = rounds.meta() or {}
+    if meta.get("done") and rounds.has_result():
+        return rounds.load(0, "result"), meta["rounds"]
+    with loop_settings(spark):
+        pe = PartitionedEdges(e, "src")
+        v = _vertex_table(vertex_ids, e, pe.n)
+        r = rounds.latest("delta") or 0
+        if r == 0:
             frontier = v.filter(F.col("out_degree") > 0).select(
                 "id", "out_degree", F.lit(float(reset_prob)).alias("delta"))
             active = reset_prob > tol
         else:
-            frontier = rounds.load(r0, "delta").filter(F.col("delta") > tol)
-            active = frontier.limit(1).count() > 0
-        r = r0
+            frontier = rounds.load(r, "delta").filter(F.col("delta") > tol)
+            if meta.get("rounds") == r and "active" in meta:
+                active = meta["active"] > 0
+            else:
+                active = frontier.limit(1).count() > 0
         while active:
             if r >= max_iter:
                 raise DidNotSettle(f"PageRank did not settle within {max_iter} rounds")
@@ -123,20 +130,20 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
                    .agg(F.sum("share").alias("s")))
             deltas = v.join(got, "id").select(
                 "id", "out_degree", (F.lit(1.0 - reset_prob) * F.col("s")).alias("delta"))
-            saved = rounds.save(r, deltas, "delta")
+            saved, m = rounds.save(r, deltas, "delta",
+                                   [F.count_if(F.col("delta") > tol).alias("active")])
             frontier = saved.filter(F.col("delta") > tol)
-            active = frontier.limit(1).count() > 0
-        last = r
-        rounds.finish(done=True, rounds=last)
-    pe.release()
-    parts = [rounds.load(r, "delta").select("id", "delta") for r in range(1, last + 1)]
-    allv = v.select("id", F.lit(0.0).alias("delta"))
-    for p in parts:
-        allv = allv.unionByName(p)
-    ranks = allv.groupBy("id").agg((F.lit(reset_prob) + F.sum("delta")).alias("rank"))
-    ranks = rounds.result(ranks)
-    v.unpersist()
-    return ranks, last
+            active = m["active"] > 0
+            rounds.finish(done=not active, rounds=r, active=m["active"])
+        pe.release()
+        parts = [rounds.load(i, "delta").select("id", "delta") for i in range(1, r + 1)]
+        allv = v.select("id", F.lit(0.0).alias("delta"))
+        for p in parts:
+            allv = allv.unionByName(p)
+        ranks = allv.groupBy("id").agg((F.lit(reset_prob) + F.sum("delta")).alias("rank"))
+        ranks = rounds.result(ranks)
+        v.unpersist()
+    return ranks, r
 
 
 def hits(vertex_ids: DataFrame, edges: DataFrame, num_iter: int | None = 20,
@@ -146,74 +153,80 @@ def hits(vertex_ids: DataFrame, edges: DataFrame, num_iter: int | None = 20,
 
     Each round: ``authority(v) = sum(hub(u))`` over edges ``u -> v``, then
     ``hub(u) = sum(authority(v))`` over the new authorities, each vector
-    scaled to unit Euclidean norm (a zero vector stays zero).  Runs
-    ``num_iter`` rounds, or with ``tol`` until no score moves by more than
-    ``tol`` (raising after ``max_iter`` rounds).  Scores are saved unscaled
-    together with their two norms, so a saved round is self-contained.
+    scaled to unit Euclidean norm (a zero vector stays zero).  Scaling hub
+    after summing unscaled authorities gives the same direction, so a round
+    saves the unscaled sums and observes their two norms while writing them;
+    the norms go into the run's metadata.  Runs ``num_iter`` rounds, or with
+    ``tol`` until no score moves by more than ``tol`` (raising after
+    ``max_iter`` rounds).
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst")
     params = {"num_iter": num_iter, "tol": tol}
     rounds = Rounds(spark, job, params, [vertex_ids, e])
-    by_src = PartitionedEdges(e, "src")
-    by_dst = PartitionedEdges(e, "dst")
+    meta = rounds.meta() or {}
+    if meta.get("done") and rounds.has_result():
+        return rounds.load(0, "result"), meta["rounds"]
     limit = num_iter if tol is None else max_iter
-    r0 = rounds.latest()
-    meta = rounds.meta()
-    if r0 is None:
-        r, state = 0, None
-    else:
-        r = r0
-        state = rounds.load(r0)
-    done = bool(meta and meta.get("done"))
-    while not done:
-        if tol is None and r >= limit:
-            break
-        if r >= limit:
-            raise DidNotSettle(f"HITS did not settle within {max_iter} rounds")
-        if state is None:
-            hub = vertex_ids.select("id", F.lit(1.0).alias("hub"))
-        else:
-            hub = state.select("id", (F.col("hub_raw") * F.col("hub_scale")).alias("hub")) \
-                .filter(F.col("hub") != 0)
-        auth_raw = (by_src.gather(hub).groupBy(F.col("dst").alias("id"))
-                    .agg(F.sum("hub").alias("auth_raw")))
-        hub_raw = (by_dst.gather(auth_raw).groupBy(F.col("src").alias("id"))
-                   .agg(F.sum("auth_raw").alias("hub_raw")))
-        raw = auth_raw.join(hub_raw, "id", "full_outer").select(
-            "id", F.coalesce("hub_raw", F.lit(0.0)).alias("hub_raw"),
-            F.coalesce("auth_raw", F.lit(0.0)).alias("auth_raw"))
-        tmp = rounds.save(r + 1, raw, "raw")
-        norms = tmp.agg(F.sqrt(F.sum(F.col("hub_raw") ** 2)).alias("h"),
-                        F.sqrt(F.sum(F.col("auth_raw") ** 2)).alias("a")).first()
-        hs = 1.0 / norms["h"] if norms["h"] else 0.0
-        as_ = 1.0 / norms["a"] if norms["a"] else 0.0
-        new = tmp.select("id", "hub_raw", "auth_raw", F.lit(hs).alias("hub_scale"),
-                         F.lit(as_).alias("auth_scale"))
-        new = rounds.save(r + 1, new)
-        r += 1
-        if tol is not None:
-            cur = new.select("id", (F.col("hub_raw") * F.col("hub_scale")).alias("h1"),
-                             (F.col("auth_raw") * F.col("auth_scale")).alias("a1"))
+    norms = {int(k): tuple(v) for k, v in meta.get("norms", {}).items()}
+    r = rounds.latest() or 0
+    if r and r not in norms:
+        got = rounds.load(r).agg(F.sqrt(F.sum(F.col("hub_raw") ** 2)),
+                                 F.sqrt(F.sum(F.col("auth_raw") ** 2))).first()
+        norms[r] = (got[0] or 0.0, got[1] or 0.0)
+
+    def scaled(raw: DataFrame, rr: int, h: str = "hub", a: str = "authority") -> DataFrame:
+        hn, an = norms[rr]
+        return raw.select("id", (F.col("hub_raw") * F.lit(1.0 / hn if hn else 0.0)).alias(h),
+                          (F.col("auth_raw") * F.lit(1.0 / an if an else 0.0)).alias(a))
+
+    state = rounds.load(r) if r else None
+    done = False
+    with loop_settings(spark):
+        by_src = PartitionedEdges(e, "src")
+        by_dst = PartitionedEdges(e, "dst")
+        while not done:
+            if tol is None and r >= limit:
+                break
+            if r >= limit:
+                raise DidNotSettle(f"HITS did not settle within {max_iter} rounds")
             if state is None:
-                prev = vertex_ids.select("id", F.lit(1.0).alias("h0"), F.lit(1.0).alias("a0"))
+                hub = vertex_ids.select("id", F.lit(1.0).alias("hub"))
             else:
-                prev = state.select("id", (F.col("hub_raw") * F.col("hub_scale")).alias("h0"),
-                                    (F.col("auth_raw") * F.col("auth_scale")).alias("a0"))
-            moved = cur.join(prev, "id", "full_outer").agg(F.max(F.greatest(
-                F.abs(F.coalesce("h1", F.lit(0.0)) - F.coalesce("h0", F.lit(0.0))),
-                F.abs(F.coalesce("a1", F.lit(0.0)) - F.coalesce("a0", F.lit(0.0)))))).first()[0]
-            moved = moved or 0.0
-            if moved <= tol:
-                done = True
-        state = new
-    rounds.finish(done=True, rounds=r)
-    by_src.release()
-    by_dst.release()
+                hub = scaled(state, r).select("id", "hub").filter(F.col("hub") != 0)
+            auth_raw = (by_src.gather(hub).groupBy(F.col("dst").alias("id"))
+                        .agg(F.sum("hub").alias("auth_raw")))
+            hub_raw = (by_dst.gather(auth_raw).groupBy(F.col("src").alias("id"))
+                       .agg(F.sum("auth_raw").alias("hub_raw")))
+            raw = auth_raw.join(hub_raw, "id", "full_outer").select(
+                "id", F.coalesce("hub_raw", F.lit(0.0)).alias("hub_raw"),
+                F.coalesce("auth_raw", F.lit(0.0)).alias("auth_raw"))
+            new, m = rounds.save(r + 1, raw, metrics=[
+                F.sqrt(F.coalesce(F.sum(F.col("hub_raw") ** 2), F.lit(0.0))).alias("h"),
+                F.sqrt(F.coalesce(F.sum(F.col("auth_raw") ** 2), F.lit(0.0))).alias("a")])
+            norms[r + 1] = (m["h"], m["a"])
+            if tol is not None:
+                cur = scaled(new, r + 1, "h1", "a1")
+                if state is None:
+                    prev = vertex_ids.select("id", F.lit(1.0).alias("h0"), F.lit(1.0).alias("a0"))
+                else:
+                    prev = scaled(state, r, "h0", "a0")
+                moved = cur.join(prev, "id", "full_outer").agg(F.max(F.greatest(
+                    F.abs(F.coalesce("h1", F.lit(0.0)) - F.coalesce("h0", F.lit(0.0))),
+                    F.abs(F.coalesce("a1", F.lit(0.0)) - F.coalesce("a0", F.lit(0.0))))
+                )).first()[0]
+                done = (moved or 0.0) <= tol
+            r += 1
+            state = new
+            rounds.finish(done=False, rounds=r, norms={str(k): v for k, v in norms.items()})
+        by_src.release()
+        by_dst.release()
     if state is None:
         scores = vertex_ids.select("id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority"))
     else:
-        scores = vertex_ids.select("id").join(state, "id", "left").select(
-            "id", F.coalesce(F.col("hub_raw") * F.col("hub_scale"), F.lit(0.0)).alias("hub"),
-            F.coalesce(F.col("auth_raw") * F.col("auth_scale"), F.lit(0.0)).alias("authority"))
-    return rounds.result(scores), r
+        scores = vertex_ids.select("id").join(scaled(state, r), "id", "left").select(
+            "id", F.coalesce("hub", F.lit(0.0)).alias("hub"),
+            F.coalesce("authority", F.lit(0.0)).alias("authority"))
+    scores = rounds.result(scores)
+    rounds.finish(done=True, rounds=r, norms={str(k): v for k, v in norms.items()})
+    return scores, r

@@ -158,3 +158,16 @@ def custom_propagation(spark: SparkSession, base: str, max_iter: int = 50) -> Da
         max_iter=max_iter, job="custom_propagation", value_type="int")
     return values.select(F.col("id").alias("vertex_id"), F.col("value").alias("oldest_reaching_age"),
                          F.lit(rounds).alias("rounds"))
+
+
+def lognormal_graph(spark: SparkSession, base: str, mu: float = 4.0, sigma: float = 1.3,
+                    seed: int = 42) -> DataFrame:
+    """Edges of a random log-normal graph as large as the follow graph.
+
+    A synthetic companion for load tests: it has as many vertices as the
+    follow graph and the out-degree distribution of a social graph.
+    """
+    from ..sources.generators import lognormal_graph as generate
+    n = follow_graph(spark, base, ["edge_id", "src", "dst"]).vertex_ids.count()
+    _, edges = generate(spark, n, mu, sigma, seed)
+    return edges

@@ -14,7 +14,7 @@ import hashlib
 import json
 import pathlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from .session import work_root
 
@@ -146,13 +146,25 @@ class RoundStore:
     def load(self, r: int, name: str = "state") -> DataFrame:
         return self.spark.read.parquet(self._path(name, r))
 
-    def save(self, r: int, df: DataFrame, name: str = "state") -> DataFrame:
+    def save(self, r: int, df: DataFrame, name: str = "state",
+             metrics: list[Column] | None = None):
+        """Write round ``r``; with ``metrics``, also return them as a dict.
+
+        The metrics are aggregates observed while the round is written, so
+        they cost no extra pass over the data.
+        """
+        obs = None
+        if metrics:
+            obs = Observation(f"{name}_{r}")
+            df = df.observe(obs, *metrics)
         out = write_table(df, self._path(name, r))
         written = self._written.setdefault(name, [])
         written.append(r)
         for x in [x for x in written if x <= r - self.keep]:
             delete_path(self.spark, self._path(name, x))
             written.remove(x)
+        if obs is not None:
+            return out, dict(obs.get)
         return out
 
     def write_meta(self, meta: dict) -> None:
