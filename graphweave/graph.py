@@ -30,13 +30,16 @@ class Graph:
     # ----------------------------------------------------------------- build
     @classmethod
     def build(cls, vertices: DataFrame, edges: DataFrame, defaults: dict | None = None,
-              merge: dict[str, Column] | None = None, validate: bool = True) -> "Graph":
+              merge: dict[str, Column] | None = None, validate: bool = True,
+              keep: str = "smallest") -> "Graph":
         """Combine vertices and edges into a graph.
 
         Edge ends missing from ``vertices`` become vertices whose attributes
         are ``defaults`` (null where not given); stored nulls stay null.
         Duplicate vertex ids collapse to one row: by default the smallest
-        attribute struct, or per column by the aggregates in ``merge``.
+        attribute struct, or per column by the aggregates in ``merge``.  With
+        ``keep="first_row"`` the caller promises ids are already unique (say,
+        the output of a grouping by id) and any duplicate raises instead.
         A null id or edge end raises when ``validate`` is on.
         """
         vertices = vertices.withColumn("id", F.col("id").cast("long"))
@@ -49,7 +52,14 @@ class Graph:
                                         F.raise_error(F.lit("edge table holds a null end")))
                                  .otherwise(F.lit(True)))
         attrs = _attrs(vertices, ("id",))
-        if merge:
+        if keep == "first_row":
+            dup = F.count(F.lit(1)) > 1
+            unique = (vertices.groupBy("id")
+                      .agg(F.when(dup, F.raise_error(F.lit("vertex table repeats an id")))
+                           .otherwise(F.lit(None)).alias("_dup"),
+                           *[F.first(c).alias(c) for c in attrs])
+                      .drop("_dup"))
+        elif merge:
             unique = vertices.groupBy("id").agg(*[merge[c].alias(c) if c in merge
                                                   else F.min(c).alias(c) for c in attrs])
         elif attrs:

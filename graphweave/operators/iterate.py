@@ -32,12 +32,18 @@ from ..session import shuffle_partitions
 from ..storage import CODE_VERSION, RoundStore, input_fingerprint
 
 
+# Session setting: the fewest edges at one end that can make it hot.
+HOT_EDGES_CONF = "spark.graphweave.hotEdgeMin"
+
+
 class PartitionedEdges:
     """Edges cached and partitioned by ``by`` (``src`` or ``dst``), hot ends split off."""
 
     def __init__(self, edges: DataFrame, by: str = "src", num_partitions: int | None = None,
-                 min_hot_edges: int = 10000):
+                 min_hot_edges: int | None = None):
         spark = edges.sparkSession
+        if min_hot_edges is None:
+            min_hot_edges = int(spark.conf.get(HOT_EDGES_CONF, "10000"))
         self.by = by
         self.n = num_partitions or shuffle_partitions(spark)
         part = edges.repartition(self.n, by).persist(StorageLevel.MEMORY_AND_DISK)

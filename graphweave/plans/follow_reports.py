@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import contains_text, sentence
+from ..graph import Graph
 from ..operators import degrees as deg
 from ..operators.neighbors import neighbour_range, older_followers as older_followers_op
 from ..operators.neighbors import with_truncated_mean
@@ -142,13 +143,8 @@ def member_vertex_load(spark: SparkSession, base: str, write: bool = True) -> Da
     fg = follow_graph(spark, base, ["edge_id", "src", "dst"])
     attrs = ["name", "title", "age", "kind", "price"]
     known = fg.members.select("id", *attrs, F.lit(True).alias("known"))
-    unknown = (edge_ends(fg.edges).join(fg.members.select("id"), "id", "left_anti")
-               .select("id", *[F.lit(None).cast(fg.members.schema[c].dataType).alias(c)
-                               for c in attrs], F.lit(False).alias("known")))
-    table = (known.unionByName(unknown)
-             .filter(F.when(F.col("id").isNull(), F.raise_error(F.lit("null vertex id")))
-                     .otherwise(F.lit(True)))
-             .withColumnRenamed("id", "vertex_id"))
+    g = Graph.build(known, fg.edges, defaults={"known": False}, keep="first_row")
+    table = g.vertices.withColumnRenamed("id", "vertex_id")
     if not write:
         return table
     out = job_dir(spark, "member_vertex_load", {}, [table_path(base, "members"),
