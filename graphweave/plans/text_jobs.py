@@ -53,11 +53,13 @@ FROM text_lines GROUP BY line ORDER BY rank LIMIT 20
 """
 
 
-def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct lines (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.0075) -> DataFrame:
+    """Estimated number of distinct lines (HyperLogLog++, relative standard error ``rsd``).
 
     One sketch for the whole table, merged across partitions, so memory stays
-    fixed however many lines there are.
+    fixed however many lines there are.  At the default the estimate's
+    standard error is about 0.6%, so a 2% error is a 3.5-sigma event; halving
+    ``rsd`` again quadruples the sketch and roughly doubles the run time.
     """
     return _lines(spark, base).agg(
         F.approx_count_distinct("line", rsd).cast("double").alias("distinct_lines"))
