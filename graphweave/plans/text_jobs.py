@@ -58,8 +58,8 @@ def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.0075) -
 
     One sketch for the whole table, merged across partitions, so memory stays
     fixed however many lines there are.  At the default the estimate's
-    standard error is about 0.6%, so a 2% error is a 3.5-sigma event; halving
-    ``rsd`` again quadruples the sketch and roughly doubles the run time.
+    standard error is about 0.6%, so a 2% error is a 3.5-sigma event; the
+    sketch grows with ``1 / rsd**2``, so a smaller ``rsd`` costs memory and time.
     """
     return _lines(spark, base).agg(
         F.approx_count_distinct("line", rsd).cast("double").alias("distinct_lines"))
