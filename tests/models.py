@@ -1,4 +1,4 @@
-"""Plain-Python versions of the iterative algorithms, used as test references.
+"""Plain-Python versions of the iterative algorithms, giving the expected test results.
 
 They work on lists of ``(src, dst)`` or ``(src, dst, weight)`` tuples and a
 set of vertex ids, and follow the definitions literally.
