@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ..graph import Graph
+
 
 def in_degrees(edges: DataFrame) -> DataFrame:
     """``id, in_degree`` for every vertex that is the target of an edge."""
@@ -42,9 +44,10 @@ def degree_profile(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     Role is ``isolated`` with no edges, ``sink`` with no out-edges,
     ``source`` with no in-edges, else ``inner``.
     """
-    d = vertex_ids.join(in_out_degrees(edges), "id", "left").select(
-        "id", F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
-        F.coalesce("out_degree", F.lit(0)).alias("out_degree"))
+    g = Graph(vertex_ids.select("id"), edges).outer_join_vertices(
+        in_out_degrees(edges), defaults={"in_degree": 0, "out_degree": 0})
+    d = g.vertices.select("id", F.col("in_degree").cast("long").alias("in_degree"),
+                          F.col("out_degree").cast("long").alias("out_degree"))
     role = (F.when((F.col("in_degree") == 0) & (F.col("out_degree") == 0), F.lit("isolated"))
             .when(F.col("out_degree") == 0, F.lit("sink"))
             .when(F.col("in_degree") == 0, F.lit("source"))

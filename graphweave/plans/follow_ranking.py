@@ -171,3 +171,33 @@ def lognormal_graph(spark: SparkSession, base: str, mu: float = 4.0, sigma: floa
     n = follow_graph(spark, base, ["edge_id", "src", "dst"]).vertex_ids.count()
     _, edges = generate(spark, n, mu, sigma, seed)
     return edges
+
+
+def shortest_path_start(spark: SparkSession, base: str,
+                        source: int = ACTIVE_ACCOUNT) -> DataFrame:
+    """Start state of the path jobs: 0.0 at ``source``, +Infinity at every other vertex.
+
+    A vertex map over the follow graph (id and old value in, new value out).
+    """
+    fg = follow_graph(spark, base, ["edge_id", "src", "dst"])
+    g = fg.graph([]).map_vertices(dist=F.when(F.col("id") == F.lit(source).cast("long"),
+                                              F.lit(0.0)).otherwise(F.lit(INFINITY)))
+    return g.vertices.select(F.col("id").alias("vertex_id"), "dist")
+
+
+SHORTEST_PATH_START_SQL = "WITH" + CURRENT_MEMBERS_SQL + """
+SELECT id AS vertex_id, CASE WHEN id = 1300000000000131536 THEN 0.0
+       ELSE CAST('inf' AS DOUBLE) END AS dist FROM v
+"""
+
+
+def unit_weight_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Every follow edge with its weight replaced by 1.0: the edge map behind hop counts."""
+    fg = follow_graph(spark, base, ["edge_id", "src", "dst", "weight"])
+    g = fg.graph([]).map_edges(weight=F.lit(1.0))
+    return g.edges.select("edge_id", "src", "dst", "weight")
+
+
+UNIT_WEIGHT_EDGES_SQL = "WITH" + CURRENT_MEMBERS_SQL + """
+SELECT edge_id, src, dst, 1.0 AS weight FROM e
+"""

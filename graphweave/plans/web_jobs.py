@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..graph import Graph
 from ..operators.degrees import in_out_degrees, ranked_top
 from ..operators.ranking import hits
 from ..sources.follow import edge_ends
@@ -138,3 +139,23 @@ def hits_top_authorities(spark: SparkSession, base: str, n: int = 10,
     pages = _pages(spark, base).select(F.col("page_id").alias("id"), "url")
     return (top.join(pages, "id", "left")
             .select("position", F.col("id").alias("page_id"), "url", "authority"))
+
+
+def hits_all_ones(spark: SparkSession, base: str) -> DataFrame:
+    """Every vertex of the link graph, isolated ones too, with hub and authority set to 1.0.
+
+    The first step of HITS as a projection over all vertices; other columns
+    of crawled pages are kept.
+    """
+    edges = link_edges(spark, base).select("src", "dst")
+    ids = web_vertex_ids(spark, base, edges)
+    pages = _pages(spark, base).select(F.col("page_id").alias("id"), "url")
+    g = Graph(ids.join(pages, "id", "left"), edges)
+    g = g.map_vertices(hub=F.lit(1.0), authority=F.lit(1.0))
+    return g.vertices.select(F.col("id").alias("page_id"), "url", "hub", "authority")
+
+
+HITS_ALL_ONES_SQL = WEB_GRAPH_SQL + """
+SELECT v.id AS page_id, p.url, 1.0 AS hub, 1.0 AS authority
+FROM v LEFT JOIN web_pages p ON p.page_id = v.id
+"""

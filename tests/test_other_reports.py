@@ -23,6 +23,9 @@ CASES = [
     (web_jobs, "hits_start_state", web_jobs.HITS_START_STATE_SQL),
     (follow_ranking, "transition_weights", follow_ranking.TRANSITION_WEIGHTS_SQL),
     (follow_ranking, "min_label_propagation", follow_ranking.MIN_LABEL_PROPAGATION_SQL),
+    (follow_ranking, "shortest_path_start", follow_ranking.SHORTEST_PATH_START_SQL),
+    (follow_ranking, "unit_weight_edges", follow_ranking.UNIT_WEIGHT_EDGES_SQL),
+    (web_jobs, "hits_all_ones", web_jobs.HITS_ALL_ONES_SQL),
 ]
 
 
