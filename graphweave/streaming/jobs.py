@@ -107,11 +107,32 @@ def _publish_updates(agg: DataFrame, out: str) -> None:
 
 
 def _latest(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Newest published value per key: the row from the highest batch id."""
-    ups = _batches(spark, f"{out}/updates", schema)
+    """Newest published value per key, compacted into a snapshot.
+
+    The snapshot written after the previous run holds the newest value per key
+    up to some batch; only update batches after it are read (the batch id is
+    a partition column, so older folders are pruned) and folded in, and the
+    result becomes the next snapshot.  Reads therefore grow with the keys and
+    the new batches, not with the whole history.
+    """
     vals = [c for c in schema.fieldNames() if c not in keys]
-    latest = ups.groupBy(*keys).agg(F.max_by(F.struct(*vals), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in vals])
+    upto_text = read_text(spark, f"{out}/snapshot_upto")
+    upto = int(upto_text) if upto_text else -1
+    ups = _batches(spark, f"{out}/updates", schema).filter(F.col("batch_id") > upto)
+    parts = [ups]
+    if upto >= 0:
+        parts.append(spark.read.schema(ups.schema).parquet(f"{out}/snapshots/upto={upto}"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*vals, "batch_id"), "batch_id").alias("_v"))
+    table = latest.select(*keys, *[F.col("_v")[c].alias(c) for c in vals + ["batch_id"]])
+    newest = ups.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        if upto < 0:
+            return table.drop("batch_id")
+        return spark.read.parquet(f"{out}/snapshots/upto={upto}").select(*keys, *vals)
+    table.write.mode("overwrite").parquet(f"{out}/snapshots/upto={newest}")
+    write_text(spark, f"{out}/snapshot_upto", str(newest))
+    return spark.read.parquet(f"{out}/snapshots/upto={newest}").select(*keys, *vals)
 
 
 def _valid_unique_follows(stream: DataFrame) -> DataFrame:
