@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import threading
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -141,6 +142,10 @@ class Rounds:
         return self.store.latest(name) is not None
 
 
+_LOOPS_LOCK = threading.Lock()
+_LOOPS = {"active": 0, "saved": None}
+
+
 @contextmanager
 def loop_settings(spark: SparkSession):
     """Settings for the rounds of an iterative job, restored afterwards.
@@ -149,14 +154,22 @@ def loop_settings(spark: SparkSession):
     already partitioned and their hot ends split, and each round's state is
     read back from files whose size the planner sees when it decides to
     broadcast, so re-planning every stage would only add latency per round.
+    Loops running at the same time in other threads share the setting; the
+    last one to finish restores it.
     """
     key = "spark.sql.adaptive.enabled"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    with _LOOPS_LOCK:
+        if _LOOPS["active"] == 0:
+            _LOOPS["saved"] = spark.conf.get(key)
+            spark.conf.set(key, "false")
+        _LOOPS["active"] += 1
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        with _LOOPS_LOCK:
+            _LOOPS["active"] -= 1
+            if _LOOPS["active"] == 0:
+                spark.conf.set(key, _LOOPS["saved"])
 
 
 class DidNotSettle(RuntimeError):

@@ -7,6 +7,8 @@ each good data line is one edge from the citing to the cited paper.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import degrees as deg
@@ -95,12 +97,19 @@ def citation_depth_and_rank(spark: SparkSession, base: str, num_iter: int = 100,
                             reset_prob: float = 0.01) -> DataFrame:
     """Per paper: the longest citation chain ending at it, and fixed-round PageRank.
 
-    Fails if the citation graph has a cycle (the depths never settle).
+    The two iterations are independent, so they run at the same time from two
+    driver threads and Spark interleaves their jobs.  Fails if the citation
+    graph has a cycle (the depths never settle).
     """
-    e = citation_edges(spark, base)
+    e = citation_edges(spark, base).persist()
     ids = edge_ends(e)
-    depth, _ = longest_path_depth(ids, e, job="citation_depth")
-    rank = pagerank_fixed(ids, e, num_iter, reset_prob, job="citation_pagerank")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        depth_job = pool.submit(longest_path_depth, ids, e, job="citation_depth")
+        rank_job = pool.submit(pagerank_fixed, ids, e, num_iter, reset_prob,
+                               job="citation_pagerank")
+        depth, _ = depth_job.result()
+        rank = rank_job.result()
+    e.unpersist()
     return depth.join(rank, "id").select(F.col("id").alias("paper_id"), "depth", "rank")
 
 
