@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from .degrees import out_degrees
 from .iterate import DidNotSettle, PartitionedEdges, Rounds, loop_settings
@@ -136,10 +137,12 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
             active = m["active"] > 0
             rounds.finish(done=not active, rounds=r, active=m["active"])
         pe.release()
-        parts = [rounds.load(i, "delta").select("id", "delta") for i in range(1, r + 1)]
         allv = v.select("id", F.lit(0.0).alias("delta"))
-        for p in parts:
-            allv = allv.unionByName(p)
+        if r:
+            schema = StructType().add("id", "long").add("out_degree", "long") \
+                .add("delta", "double")
+            allv = allv.unionByName(rounds.store.load_rounds("delta", r, schema)
+                                    .select("id", "delta"))
         ranks = allv.groupBy("id").agg((F.lit(reset_prob) + F.sum("delta")).alias("rank"))
         ranks = rounds.result(ranks)
         v.unpersist()
