@@ -35,6 +35,21 @@ from ..storage import CODE_VERSION, RoundStore, input_fingerprint
 
 # Session setting: the fewest edges at one end that can make it hot.
 HOT_EDGES_CONF = "spark.graphweave.hotEdgeMin"
+# Session setting: how many edges one cached partition of a loop should hold.
+EDGES_PER_PARTITION_CONF = "spark.graphweave.edgesPerPartition"
+
+
+def loop_partitions(spark: SparkSession, edge_count: int) -> int:
+    """Partitions for the edges and shuffles of an iterative job.
+
+    Enough that no partition holds more than ``edgesPerPartition`` edges
+    (default two million), and never fewer than the session can run at once
+    (the smaller of its shuffle partitions and its default parallelism), so a
+    small graph is not cut into hundreds of near-empty tasks per round.
+    """
+    target = int(spark.conf.get(EDGES_PER_PARTITION_CONF, "2000000"))
+    floor = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(edge_count / target), floor, 1)
 
 
 class PartitionedEdges:
@@ -46,7 +61,7 @@ class PartitionedEdges:
         if min_hot_edges is None:
             min_hot_edges = int(spark.conf.get(HOT_EDGES_CONF, "10000"))
         self.by = by
-        self.n = num_partitions or shuffle_partitions(spark)
+        self.n = num_partitions or loop_partitions(spark, edges.count())
         part = edges.repartition(self.n, by).persist(StorageLevel.MEMORY_AND_DISK)
         counts = part.groupBy(by).agg(F.count(F.lit(1)).alias("_c"))
         stats = counts.agg(F.sum("_c").alias("total"), F.max("_c").alias("top")).first()
@@ -142,6 +157,17 @@ class Rounds:
         return self.store.latest(name) is not None
 
 
+class LoopPartitions:
+    """Handle given by ``loop_settings``: aligns the loop's shuffles with its edges."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def follow(self, edges: "PartitionedEdges") -> None:
+        """Make every shuffle inside the loop use the edges' partition count."""
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(edges.n))
+
+
 _LOOPS_LOCK = threading.Lock()
 _LOOPS = {"active": 0, "saved": None}
 
@@ -154,22 +180,25 @@ def loop_settings(spark: SparkSession):
     already partitioned and their hot ends split, and each round's state is
     read back from files whose size the planner sees when it decides to
     broadcast, so re-planning every stage would only add latency per round.
-    Loops running at the same time in other threads share the setting; the
-    last one to finish restores it.
+    Inside the loop every shuffle uses the partition count of the loop's edges
+    (``follow``), so the messages' shuffle lines up with the cached edges.
+    Loops running at the same time in other threads share the settings; the
+    last one to finish restores them.
     """
-    key = "spark.sql.adaptive.enabled"
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
     with _LOOPS_LOCK:
         if _LOOPS["active"] == 0:
-            _LOOPS["saved"] = spark.conf.get(key)
-            spark.conf.set(key, "false")
+            _LOOPS["saved"] = {k: spark.conf.get(k) for k in keys}
+            spark.conf.set(keys[0], "false")
         _LOOPS["active"] += 1
     try:
-        yield
+        yield LoopPartitions(spark)
     finally:
         with _LOOPS_LOCK:
             _LOOPS["active"] -= 1
             if _LOOPS["active"] == 0:
-                spark.conf.set(key, _LOOPS["saved"])
+                for k, v in _LOOPS["saved"].items():
+                    spark.conf.set(k, v)
 
 
 class DidNotSettle(RuntimeError):

@@ -62,8 +62,9 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
         return vertex_ids.select("id", F.lit(float(start)).alias("rank"))
     r0 = rounds.latest() or 0
     if r0 < num_iter:
-        with loop_settings(spark):
+        with loop_settings(spark) as loop:
             pe = PartitionedEdges(e, "src")
+            loop.follow(pe)
             v = _vertex_table(vertex_ids, e, pe.n)
             if r0 == 0:
                 state = v.select("id", "out_degree", F.lit(float(start)).alias("rank"))
@@ -107,8 +108,9 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
     meta = rounds.meta() or {}
     if meta.get("done") and rounds.has_result():
         return rounds.load(0, "result"), meta["rounds"]
-    with loop_settings(spark):
+    with loop_settings(spark) as loop:
         pe = PartitionedEdges(e, "src")
+        loop.follow(pe)
         v = _vertex_table(vertex_ids, e, pe.n)
         r = rounds.latest("delta") or 0
         if r == 0:
@@ -185,9 +187,10 @@ def hits(vertex_ids: DataFrame, edges: DataFrame, num_iter: int | None = 20,
 
     state = rounds.load(r) if r else None
     done = False
-    with loop_settings(spark):
+    with loop_settings(spark) as loop:
         by_src = PartitionedEdges(e, "src")
         by_dst = PartitionedEdges(e, "dst")
+        loop.follow(by_src)
         while not done:
             if tol is None and r >= limit:
                 break

@@ -36,8 +36,8 @@ SKEWED_JOINS = {
 }
 
 
-# Many partitions and a low floor make the busiest ends of the small tables hot.
-HOT = {"spark.graphweave.hotEdgeMin": "5", "spark.sql.shuffle.partitions": "64"}
+# Small loop partitions and a low floor make the busiest ends of the small tables hot.
+HOT = {"spark.graphweave.hotEdgeMin": "5", "spark.graphweave.edgesPerPartition": "30"}
 
 
 def test_hot_ends_are_found(spark, small):
