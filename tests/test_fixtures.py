@@ -274,3 +274,10 @@ def test_hot_sources_are_split(spark):
     want = edges.groupBy("dst").agg(F.count(F.lit(1)).cast("double").alias("s"))
     assert rows(got, "dst", "s") == rows(want, "dst", "s")
     pe.release()
+
+
+def test_hits_round_limit_raises(spark):
+    ids = spark.range(1, 5).select(F.col("id").cast("long"))
+    e = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 1), (1, 3)], "src long, dst long")
+    with pytest.raises(DidNotSettle):
+        hits(ids, e, num_iter=None, tol=1e-15, max_iter=2, job="hits_limit")
