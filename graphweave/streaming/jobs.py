@@ -15,6 +15,8 @@ partitions (a RocksDB state store keeps it on local disk).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,6 +25,7 @@ from ..plans.member_jobs import change_events, member_row_events
 from ..plans.tables import table_path
 from ..sources.edge_list import classify_lines
 from ..sources.follow import EDGE_COLUMNS, current_members
+from ..session import shuffle_partitions
 from ..storage import CODE_VERSION, is_directory, job_dir, path_exists, read_text, write_text
 
 
@@ -219,22 +222,50 @@ def edge_list_stream_load(spark: SparkSession, base: str,
 
 
 # ------------------------------------------------------------------ member upserts
+EVENT_SCHEMA = (StructType().add("member_id", "long").add("t", "timestamp")
+                .add("is_change", "integer").add("change_id", "long").add("op", "string")
+                .add("name", "string").add("title", "string").add("age", "integer"))
+
+
 def upsert_member_stream(spark: SparkSession, members: DataFrame, changes: DataFrame,
-                         out: str) -> DataFrame:
+                         out: str, buckets: int | None = None) -> DataFrame:
     """Merge each batch of changes into the member table; returns the current table.
 
-    The table is kept as numbered versions: batch ``b`` reads version ``b``
-    and writes version ``b + 1``, then moves the ``current`` pointer.  A
-    replayed batch rewrites the same version from the same input, so a
-    restart never applies a change twice.  Deletes stay in the versions as
-    tombstones, so a late, older change cannot bring a member back.
+    The table is split into ``buckets`` by a hash of ``member_id`` and kept as
+    numbered versions with a manifest naming, for every bucket, the version
+    that last wrote it.  Batch ``b`` reads manifest ``b``, rewrites only the
+    buckets its changes touch into version ``b + 1`` and writes manifest
+    ``b + 1``; untouched buckets are shared with earlier versions, so a batch
+    costs in proportion to the members it touches, not the whole table.  A
+    replayed batch rewrites the same version from the same immutable input,
+    so a restart never applies a change twice.  Deletes stay as tombstones, so
+    a late, older change cannot bring a member back.
     """
+    nb = buckets or shuffle_partitions(spark)
     vdir = f"{out}/versions"
-    event_cols = ["member_id", "t", "is_change", "change_id", "op", "name", "title", "age"]
+    event_cols = EVENT_SCHEMA.fieldNames()
+
+    def bucket_of(col: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(nb)).cast("int")
 
-    def version(v: int) -> str:
+    def version_dir(v: int) -> str:
         return f"{vdir}/v={v:012d}"
 
+    def manifest(v: int) -> dict[int, int]:
+        return {int(k): x for k, x in json.loads(read_text(
+            spark, f"{out}/manifests/v={v:012d}.json")).items()}
+
+    def write_manifest(v: int, m: dict[int, int]) -> None:
+        write_text(spark, f"{out}/manifests/v={v:012d}.json", json.dumps(m, sort_keys=True))
+
+    def read_buckets(m: dict[int, int], only: set[int] | None = None) -> DataFrame:
+        paths = [f"{version_dir(v)}/bucket={b}" for b, v in sorted(m.items())
+                 if only is None or b in only]
+        paths = [p for p in paths if path_exists(spark, p)]
+        if not paths:
+            return spark.createDataFrame([], EVENT_SCHEMA)
+        return spark.read.schema(EVENT_SCHEMA).parquet(*paths)
+
     def winners(events: DataFrame) -> DataFrame:
         order = F.struct((-F.unix_micros("t")).alias("k1"), (-F.col("is_change")).alias("k2"),
                          (-F.col("change_id")).alias("k3"), F.col("title").alias("k4"),
@@ -245,19 +276,27 @@ def upsert_member_stream(spark: SparkSession, members: DataFrame, changes: DataF
 
     if read_text(spark, f"{out}/current") is None:
         start = winners(member_row_events(members).select(*event_cols))
-        start.write.mode("overwrite").parquet(version(0))
+        start.withColumn("bucket", bucket_of("member_id")).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(version_dir(0))
+        write_manifest(0, {b: 0 for b in range(nb)})
         write_text(spark, f"{out}/current", "0")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = spark.read.parquet(version(batch_id))
-        new = change_events(df).select(*event_cols)
-        winners(prev.select(*event_cols).unionByName(new)).write.mode("overwrite") \
-            .parquet(version(batch_id + 1))
+        m = manifest(batch_id)
+        new = change_events(df).select(*event_cols).persist()
+        touched = {r[0] for r in new.select(bucket_of("member_id").alias("b")).distinct()
+                   .collect()}
+        if touched:
+            prev = read_buckets(m, touched)
+            merged = winners(prev.unionByName(new)).withColumn("bucket", bucket_of("member_id"))
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(version_dir(batch_id + 1))
+        write_manifest(batch_id + 1, {b: (batch_id + 1 if b in touched else v)
+                                      for b, v in m.items()})
         write_text(spark, f"{out}/current", str(batch_id + 1))
+        new.unpersist()
 
     run_until_caught_up(changes, f"{out}/checkpoint", batch)
-    cur = int(read_text(spark, f"{out}/current"))
-    table = spark.read.parquet(version(cur))
+    table = read_buckets(manifest(int(read_text(spark, f"{out}/current"))))
     return (table.filter(F.col("op") != F.lit("delete"))
             .select("member_id", "name", "title", "age", F.col("t").alias("changed_at")))
 
