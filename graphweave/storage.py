@@ -63,22 +63,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file from the driver, replacing it atomically by rename."""
-    fs, jpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    """Record a small text value from the driver without deleting anything.
+
+    Each write adds a numbered file under ``path``; ``read_text`` returns the
+    newest.  A file appears under its final name by rename only when complete.
+    """
+    fs, folder = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    names = [n for n in list_names(spark, path) if n.endswith(".txt")]
+    seq = max((int(n.split(".")[0]) for n in names), default=0) + 1
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}/_{seq:012d}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{path}/{seq:012d}.txt"))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+    """The newest value written by ``write_text`` at ``path``, or ``None``."""
+    names = sorted(n for n in list_names(spark, path) if n.endswith(".txt"))
+    if not names:
         return None
-    stream = fs.open(jpath)
+    fs, _ = _fs(spark, path)
+    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{names[-1]}"))
     try:
         return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
             stream, "UTF-8"))
