@@ -17,6 +17,7 @@ that is lost or run twice leaves no wrong data behind.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import struct
@@ -38,59 +39,85 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SKIPPABLE = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
+ROWS_PER_FILE = 50_000
 NULL_ID = -(1 << 63)  # stands for a null document id
 
-# A blank between two signs that are not white space: no token crosses it.
-CUT = re.compile(r"(?<=\S)(?= \S)")
-
-
 class Encoder:
-    """Encodes texts with the ``tokenizers`` library, each distinct piece of text once."""
+    """Encodes texts with the ``tokenizers`` library, each distinct piece once.
+
+    No token of this byte-level vocabulary reaches over a single blank between
+    two other signs, except that a piece's first token takes in the blank
+    before it.  So the pieces between blanks are encoded apart, many in one
+    call, and texts are put together from them.  Texts where a blank touches
+    other white space are encoded whole.
+    """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        for text in texts:
-            pieces = CUT.split(text) if text else []
-            new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-            if len(self.known) + len(new) > CACHED_PIECES:
-                self.known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(
-                    new, add_special_tokens=False)):
-                self.known[piece] = found.ids
-            ids: list[int] = []
-            for piece in pieces:
-                ids += self.known[piece]
-            yield ids
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u4" if size > 1 << 16 else "<u2")
+        blank = self.tokenizer.id_to_token(self.tokenizer.encode(" ").ids[0])
+        self.starts_piece = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank)
+                                      for i in range(size)])
+        self.known: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
+                        self.dtype).tobytes()
+
+    def _learn(self, new: list[str]) -> None:
+        groups = [new[i:i + 200] for i in range(0, len(new), 200)]
+        width = self.dtype.itemsize
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
+                ["".join([" " + p for p in g]) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            data = ids.tobytes()
+            at = (np.flatnonzero(self.starts_piece[ids]) * width).tolist()
+            for piece, a, b in zip(group, at, [*at[1:], len(data)], strict=True):
+                self.known[piece] = data[a:b]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian integers of ``dtype``."""
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        split = [t.split(" ") for t in texts]
+        new = {p for s in split for p in s[1:]}.difference(self.known)
+        loose = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
+        self._learn(list(new - loose))
+        out = []
+        for text, (first, *rest) in zip(texts, split):
+            if first[-1:].isspace() or loose and not loose.isdisjoint(rest):
+                out.append(self._whole(text))
+            else:
+                out.append(self._whole(first) + b"".join(map(self.known.__getitem__, rest)))
+        return out
 
 
 class TokenFileWriter:
     """Writes documents in order to an open binary stream."""
 
-    def __init__(self, stream, wide: bool):
-        self.stream, self.wide = stream, wide
+    def __init__(self, stream, dtype: np.dtype):
+        self.stream, self.dtype = stream, dtype
         self.compressor = zstandard.ZstdCompressor(level=3)
         self.doc_ids: list[int] = []
         self.entries: list[tuple[int, int, int]] = []
         self.tokens = 0
 
-    def add(self, doc_id: int | None, ids: list[int]) -> None:
-        data = np.array(ids, "<u4" if self.wide else "<u2").tobytes()
+    def add(self, doc_id: int, data: bytes) -> None:
+        """Add a document; ``data`` holds its ids as integers of ``dtype``."""
         frame = self.compressor.compress(data)
         self.stream.write(frame)
-        self.doc_ids.append(NULL_ID if doc_id is None else doc_id)
+        self.doc_ids.append(doc_id)
         self.entries.append((len(frame), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
-        self.tokens += len(ids)
+        self.tokens += len(data) // self.dtype.itemsize
 
     def finish(self) -> None:
-        names = struct.pack("<B", 4 if self.wide else 2) + np.array(self.doc_ids, "<i8").tobytes()
+        names = struct.pack("<B", self.dtype.itemsize) + np.array(self.doc_ids, "<i8").tobytes()
         self.stream.write(struct.pack("<II", SKIPPABLE, len(names)) + names)
         table = (np.array(self.entries, "<u4").reshape(-1, 3).tobytes()
                  + struct.pack("<IBI", len(self.entries), 0x80, SEEK_TABLE))
@@ -140,13 +167,16 @@ def open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None = None,
-                      doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> DataFrame:
+                      doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID,
+                      rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Encode ``docs`` into token files in ascending id order; return their manifest.
 
     The manifest has ``folder``, ``file``, ``n_docs``, ``n_tokens`` and
     ``start``, the number of tokens in all files before.  Each document ends
     with ``end_id``.  A null text is an empty document; null ids come first;
-    rows that share an id stand next to each other.
+    rows that share an id stand next to each other.  A file holds about
+    ``rows_per_file`` documents: large files repeat fewer words, and each
+    distinct word of a file is encoded once.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
@@ -154,16 +184,16 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, writer = Encoder(tokenizer_json), None
-        wide = encoder.tokenizer.get_vocab_size() > 1 << 16
+        end = np.array([end_id], encoder.dtype).tobytes()
         system, path = open_folder(folder)
         name = f"{uuid.uuid4().hex}.tokens.zst"
         for batch in batches:
             if writer is None and len(batch):
                 system.create_dir(path, recursive=True)
                 writer = TokenFileWriter(system.open_output_stream(
-                    f"{path}/{name}", compression=None), wide)
-            for key, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                writer.add(None if key == NULL_ID else int(key), [*ids, end_id])
+                    f"{path}/{name}", compression=None), encoder.dtype)
+            for key, data in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"].tolist())):
+                writer.add(key, data + end)
         if writer is not None:
             writer.finish()
             writer.stream.close()
@@ -173,7 +203,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
 
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_ID)).alias("doc_id")
     rows = docs.select(key, text_or_empty(text).alias("text"))
-    files = save_table(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(
+    n_files = max(math.ceil(docs.count() / rows_per_file),
+                  docs.sparkSession.sparkContext.defaultParallelism)
+    files = save_table(rows.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id").mapInPandas(
         write, "folder string, file string, first_id long, last_id long, n_docs long, n_tokens long"))
     before = Window.orderBy("first_id", "last_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

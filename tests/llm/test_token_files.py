@@ -24,11 +24,11 @@ def test_pieces_encode_like_whole_texts(path, odd_docs):
     whole = Tokenizer.from_file(path)
     texts = [t or "" for t in texts_of(odd_docs).values()]
     texts += ["  two  blanks ", "it's  \n 'tis\t a b 　 c", "a   b", " x", "x ", "\u001c a b",
-              "don 't", "1 23 4a", "a\u0085 b c"]
+              "don 't", "1 23 4a", "it's 's 'S's\n's a's, (b). x²! ½. 3rd.\nNew\tline a_b _c_ d__!", "a\nb", "a\u0085 b c"]
     with open(path, encoding="utf-8") as f:
         encoder = Encoder(f.read())
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    for text, data in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(data, encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_files_round_trip(spark, odd_docs, path):
@@ -56,9 +56,9 @@ def test_files_round_trip(spark, odd_docs, path):
 
 def test_damage_is_noticed_and_other_tools_can_read():
     out = io.BytesIO()
-    writer = TokenFileWriter(out, wide=True)
-    writer.add(5, [1, 2, 70000])
-    writer.add(6, [9] * 100)
+    writer = TokenFileWriter(out, np.dtype("<u4"))
+    writer.add(5, np.array([1, 2, 70000], "<u4").tobytes())
+    writer.add(6, np.array([9] * 100, "<u4").tobytes())
     writer.finish()
     data = out.getvalue()
     plain = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True)
