@@ -53,12 +53,11 @@ class Graph:
                                  .otherwise(F.lit(True)))
         attrs = _attrs(vertices, ("id",))
         if keep == "first_row":
-            dup = F.count(F.lit(1)) > 1
+            repeated = F.raise_error(F.lit("vertex table repeats an id"))
             unique = (vertices.groupBy("id")
-                      .agg(F.when(dup, F.raise_error(F.lit("vertex table repeats an id")))
-                           .otherwise(F.lit(None)).alias("_dup"),
-                           *[F.first(c).alias(c) for c in attrs])
-                      .drop("_dup"))
+                      .agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in attrs])
+                      .filter(F.when(F.col("_n") > 1, repeated).otherwise(F.lit(True)))
+                      .drop("_n"))
         elif merge:
             unique = vertices.groupBy("id").agg(*[merge[c].alias(c) if c in merge
                                                   else F.min(c).alias(c) for c in attrs])

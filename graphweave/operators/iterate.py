@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import shuffle_partitions
-from ..storage import CODE_VERSION, RoundStore, input_fingerprint
+from ..storage import STATE_VERSION, RoundStore, content_key
 
 
 # Session setting: the fewest edges at one end that can make it hot.
@@ -52,38 +52,41 @@ def loop_partitions(spark: SparkSession, edge_count: int) -> int:
     return max(math.ceil(edge_count / target), floor, 1)
 
 
+def hot_ends(edges: DataFrame, by: str, partitions: int,
+             min_hot_edges: int | None = None) -> tuple[DataFrame, int]:
+    """Ids in ``by`` with more edges than an average partition, and how many there are.
+
+    There are at most ``partitions`` of them, which bounds their broadcast.
+    """
+    if min_hot_edges is None:
+        min_hot_edges = int(edges.sparkSession.conf.get(HOT_EDGES_CONF, "10000"))
+    counts = edges.groupBy(by).agg(F.count(F.lit(1)).alias("_c")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    total = counts.agg(F.sum("_c")).first()[0] or 0
+    threshold = max(math.ceil(total / partitions), min_hot_edges)
+    hot = counts.filter(F.col("_c") > threshold).select(by).persist(StorageLevel.MEMORY_AND_DISK)
+    n = hot.count()
+    counts.unpersist()
+    return hot, n
+
+
 class PartitionedEdges:
     """Edges cached and partitioned by ``by`` (``src`` or ``dst``), hot ends split off."""
 
     def __init__(self, edges: DataFrame, by: str = "src", num_partitions: int | None = None,
                  min_hot_edges: int | None = None):
         spark = edges.sparkSession
-        if min_hot_edges is None:
-            min_hot_edges = int(spark.conf.get(HOT_EDGES_CONF, "10000"))
         self.by = by
         self.n = num_partitions or loop_partitions(spark, edges.count())
-        part = edges.repartition(self.n, by).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = part.groupBy(by).agg(F.count(F.lit(1)).alias("_c"))
-        stats = counts.agg(F.sum("_c").alias("total"), F.max("_c").alias("top")).first()
-        self.total = int(stats["total"] or 0)
-        threshold = max(math.ceil(self.total / self.n), min_hot_edges)
+        # Counted map-side, before any edge is moved.
+        self.hot, self.n_hot = hot_ends(edges, by, self.n, min_hot_edges)
         self.spread = None
-        self.hot = None
-        self.n_hot = 0
-        if (stats["top"] or 0) > threshold:
-            hot = counts.filter(F.col("_c") > threshold).select(by)
-            self.hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-            self.n_hot = self.hot.count()
-            self.normal = (part.join(F.broadcast(self.hot), by, "left_anti")
-                           .persist(StorageLevel.MEMORY_AND_DISK))
-            spread = part.join(F.broadcast(self.hot), by, "left_semi")
-            self.spread = (spread.repartition(self.n, F.xxhash64(*edges.columns))
-                           .persist(StorageLevel.MEMORY_AND_DISK))
-            self.normal.count()
-            self.spread.count()
-            part.unpersist()
-        else:
-            self.normal = part
+        if self.n_hot:
+            spread = edges.join(F.broadcast(self.hot), by, "left_semi")
+            # Round-robin: parallel edges that are equal in every column are spread too.
+            self.spread = spread.repartition(self.n).persist(StorageLevel.MEMORY_AND_DISK)
+            edges = edges.join(F.broadcast(self.hot), by, "left_anti")
+        self.normal = edges.repartition(self.n, by).persist(StorageLevel.MEMORY_AND_DISK)
 
     def edges(self) -> DataFrame:
         """All the edges again, from the cached partitions."""
@@ -104,31 +107,29 @@ class PartitionedEdges:
 
     def release(self) -> None:
         self.normal.unpersist()
+        self.hot.unpersist()
         if self.spread is not None:
-            self.hot.unpersist()
             self.spread.unpersist()
 
+    def __enter__(self) -> "PartitionedEdges":
+        return self
 
-def frame_key(frames: list[DataFrame]) -> list:
-    """Identity of the inputs of a job: plan hashes plus the files they read."""
-    out = []
-    for df in frames:
-        files = sorted(df.inputFiles())
-        out.append([df.semanticHash(), input_fingerprint(df.sparkSession, files)])
-    return out
+    def __exit__(self, *error) -> None:
+        self.release()
 
 
 class Rounds:
     """Durable, resumable round state of one iterative job run.
 
-    The job is identified by its name, its parameters and its inputs; running
-    the same job again continues from the newest saved round.
+    The job is identified by its name, its parameters and the content of its
+    inputs.  Running the same job again, in this process or another, continues
+    from the newest saved round; with other rows in an input it starts afresh.
     """
 
     def __init__(self, spark: SparkSession, job: str, params: dict, inputs: list[DataFrame],
                  keep: int | None = 2):
-        ident = json.dumps({"params": params, "inputs": frame_key(inputs),
-                            "code": CODE_VERSION},
+        ident = json.dumps({"params": params, "version": STATE_VERSION,
+                            "inputs": [[df.columns, content_key(df)] for df in inputs]},
                            sort_keys=True, default=str)
         digest = hashlib.sha1(ident.encode()).hexdigest()[:16]
         self.store = RoundStore(spark, job, {"run": digest}, [], keep=keep if keep else 10 ** 9)

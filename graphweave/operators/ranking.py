@@ -24,13 +24,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from ..session import work_root
 from .degrees import out_degrees
 from .iterate import DidNotSettle, PartitionedEdges, Rounds, loop_settings
 
 
 def transition_weights(edges: DataFrame) -> DataFrame:
-    """Each edge with ``weight = 1 / out_degree(src)``; a source's weights sum to 1."""
-    od = out_degrees(edges).withColumnRenamed("id", "src")
+    """Each edge with ``weight = 1 / out_degree(src)``; a source's weights sum to 1.
+
+    The degrees are checkpointed first: next to a finished table, adaptive
+    execution can split the join at a source with very many edges.
+    """
+    work_root(edges.sparkSession)
+    od = out_degrees(edges).withColumnRenamed("id", "src").checkpoint()
     return edges.join(od, "src").withColumn("weight", F.lit(1.0) / F.col("out_degree")) \
         .drop("out_degree")
 
@@ -62,8 +68,7 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
         return vertex_ids.select("id", F.lit(float(start)).alias("rank"))
     r0 = rounds.latest() or 0
     if r0 < num_iter:
-        with loop_settings(spark) as loop:
-            pe = PartitionedEdges(e, "src")
+        with loop_settings(spark) as loop, PartitionedEdges(e, "src") as pe:
             loop.follow(pe)
             v = _vertex_table(vertex_ids, e, pe.n)
             if r0 == 0:
@@ -80,7 +85,6 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
                     (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce("s", F.lit(0.0)))
                     .alias("rank"))
                 state = rounds.save(r, state)
-            pe.release()
             v.unpersist()
     out = rounds.load(num_iter).select("id", "rank")
     if normalize:
@@ -108,8 +112,7 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
     meta = rounds.meta() or {}
     if meta.get("done") and rounds.has_result():
         return rounds.load(0, "result"), meta["rounds"]
-    with loop_settings(spark) as loop:
-        pe = PartitionedEdges(e, "src")
+    with loop_settings(spark) as loop, PartitionedEdges(e, "src") as pe:
         loop.follow(pe)
         v = _vertex_table(vertex_ids, e, pe.n)
         r = rounds.latest("delta") or 0
@@ -138,7 +141,6 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
             frontier = saved.filter(F.col("delta") > tol)
             active = m["active"] > 0
             rounds.finish(done=not active, rounds=r, active=m["active"])
-        pe.release()
         allv = v.select("id", F.lit(0.0).alias("delta"))
         if r:
             schema = StructType().add("id", "long").add("out_degree", "long") \
@@ -187,9 +189,8 @@ def hits(vertex_ids: DataFrame, edges: DataFrame, num_iter: int | None = 20,
 
     state = rounds.load(r) if r else None
     done = False
-    with loop_settings(spark) as loop:
-        by_src = PartitionedEdges(e, "src")
-        by_dst = PartitionedEdges(e, "dst")
+    with (loop_settings(spark) as loop, PartitionedEdges(e, "src") as by_src,
+          PartitionedEdges(e, "dst") as by_dst):
         loop.follow(by_src)
         while not done:
             if tol is None and r >= limit:
@@ -225,8 +226,6 @@ def hits(vertex_ids: DataFrame, edges: DataFrame, num_iter: int | None = 20,
             r += 1
             state = new
             rounds.finish(done=False, rounds=r, norms={str(k): v for k, v in norms.items()})
-        by_src.release()
-        by_dst.release()
     if state is None:
         scores = vertex_ids.select("id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority"))
     else:

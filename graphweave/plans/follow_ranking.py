@@ -138,7 +138,7 @@ SELECT id AS vertex_id, label FROM l3
 """
 
 
-def custom_propagation(spark: SparkSession, base: str, max_iter: int = 50) -> DataFrame:
+def custom_propagation(spark: SparkSession, base: str) -> DataFrame:
     """Oldest age among the members that reach each vertex along follow edges.
 
     A worked use of the generic propagation: each vertex starts with its own
@@ -155,7 +155,7 @@ def custom_propagation(spark: SparkSession, base: str, max_iter: int = 50) -> Da
                     & (F.col("dst_value").isNull() | (F.col("src_value") > F.col("dst_value"))),
                     F.col("src_value")),
         merge=F.max("msg"), update=F.greatest(F.col("value"), F.col("msg")),
-        max_iter=max_iter, job="custom_propagation", value_type="int")
+        job="custom_propagation", value_type="int")
     return values.select(F.col("id").alias("vertex_id"), F.col("value").alias("oldest_reaching_age"),
                          F.lit(rounds).alias("rounds"))
 

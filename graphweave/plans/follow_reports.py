@@ -18,14 +18,26 @@ from ..operators.neighbors import neighbour_range, older_followers as older_foll
 from ..operators.neighbors import with_truncated_mean
 from ..sources.follow import (FollowGraph, clean_edges, current_members, edge_ends,
                               load_follow_graph, quarantined_edges, read_follows)
-from ..storage import job_dir, write_table
+from ..storage import job_dir, path_exists, write_table
 from .tables import table_path
 
 
 def follow_graph(spark: SparkSession, base: str, edge_columns: list[str] | None = None
                  ) -> FollowGraph:
-    return load_follow_graph(spark, table_path(base, "members"), table_path(base, "follows"),
-                             edge_columns)
+    """The follow graph, with its current members stored as a table of their own.
+
+    They are written once per state of the delivered table and read back by
+    every report.  A join to a stored table is one that adaptive execution can
+    split at an account with very many followers.
+    """
+    path = table_path(base, "members")
+    fg = load_follow_graph(spark, path, table_path(base, "follows"), edge_columns)
+    stored = f"{job_dir(spark, 'current_members', {}, [path])}/members"
+    if path_exists(spark, f"{stored}/_SUCCESS"):
+        fg.members = spark.read.schema(fg.members.schema).parquet(stored)
+    else:
+        fg.members = write_table(fg.members, stored)
+    return fg
 
 
 def _edges(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:

@@ -123,11 +123,11 @@ def hits_until_stable(spark: SparkSession, base: str, tol: float = 1e-9,
                       max_iter: int = 1000) -> DataFrame:
     """HITS repeated until no score moves by more than ``tol``.
 
-    The number of rounds run is logged and kept in the run's metadata; the
+    The number of rounds run is logged as a warning, which is shown by default; the
     job raises if ``max_iter`` rounds pass without settling.
     """
     scores, rounds = _hits(spark, base, None, tol, max_iter)
-    log.info("HITS settled after %d rounds", rounds)
+    log.warning("HITS settled after %d rounds", rounds)
     return scores.select(F.col("id").alias("page_id"), "hub", "authority")
 
 

@@ -50,11 +50,10 @@ def valid_edge_rows(follows: DataFrame) -> DataFrame:
 def clean_edges(follows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per delivered ``edge_id`` with both ends present.
 
-    Copies of an edge id are identical rows, so any one of them is kept; the
-    deduplication is a hash aggregate on ``edge_id``, which is evenly spread.
+    Copies of an edge id are identical rows, so the distinct rows are the
+    distinct edges.  ``columns`` must include ``edge_id``.
     """
-    cols = columns or EDGE_COLUMNS
-    return valid_edge_rows(follows).select(*cols).dropDuplicates(["edge_id"])
+    return valid_edge_rows(follows).select(*(columns or EDGE_COLUMNS)).distinct()
 
 
 def quarantined_edges(follows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import pathlib
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -20,16 +19,8 @@ from pyspark.sql.types import StructType
 from .session import work_root
 
 
-def _code_version() -> str:
-    """Digest of the library's source, so saved state never outlives a code change."""
-    root = pathlib.Path(__file__).resolve().parent
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]
-
-
-CODE_VERSION = _code_version()
+# Raised when the format or the meaning of saved rounds changes.
+STATE_VERSION = 2
 
 
 def _fs(spark: SparkSession, path: str):
@@ -94,22 +85,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> list:
-    """Size and modification time of every input file, to key saved state."""
+    """What tells one state of the input tables from another, to key written tables.
+
+    The files' number, sizes and modification times are listed and combined by
+    Spark, so a table of very many files needs no call per file.
+    """
     out = []
     for p in paths:
-        fs, jpath = _fs(spark, p)
-        if not fs.exists(jpath):
+        if not path_exists(spark, p):
             out.append([p, None])
             continue
-        it = fs.listFiles(jpath, True)
-        files = []
-        while it.hasNext():
-            st = it.next()
-            files.append([str(st.getPath()), int(st.getLen()), int(st.getModificationTime())])
-        out.append([p, sorted(files)])
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+                 .select("path", "length", "modificationTime"))
+        out.append([p, *content_key(files)])
     return out
 
 
+def content_key(df: DataFrame) -> list:
+    """Row count and two sums of row hashes: equal for equal rows in any order or session."""
+    sums = [F.sum(F.pmod(F.xxhash64(F.lit(i), *df.columns), F.lit(2 ** 31))) for i in (1, 2)]
+    return list(df.agg(F.count(F.lit(1)), *sums).first())
+
+
 def job_dir(spark: SparkSession, job: str, params: dict, inputs: list[str]) -> str:
     """Folder for one job run, keyed by its parameters and input files."""
     key = json.dumps({"job": job, "params": params,

@@ -26,7 +26,7 @@ from ..plans.tables import table_path
 from ..sources.edge_list import classify_lines
 from ..sources.follow import EDGE_COLUMNS, current_members
 from ..session import shuffle_partitions
-from ..storage import CODE_VERSION, is_directory, job_dir, path_exists, read_text, write_text
+from ..storage import is_directory, job_dir, list_names, path_exists, read_text, write_text
 
 
 def table_stream(spark: SparkSession, base: str, name: str,
@@ -46,18 +46,34 @@ def table_stream(spark: SparkSession, base: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
+# Versions above 1 of the jobs' checkpoints and outputs.
+STATE_VERSIONS = {"member_changes_stream_upsert": 2}
+
+
 def stream_dir(spark: SparkSession, job: str, base: str) -> str:
     """Folder of one streaming job over one source folder (checkpoint and outputs).
 
-    Each release of the library keeps its own checkpoint, so a new release
-    rebuilds its outputs from the source instead of mixing with old ones.
+    A job whose state format changes gets a higher version and rebuilds its
+    outputs from the source; any other change of the library goes on from the
+    last batch.
     """
-    return job_dir(spark, job, {"source": base.rstrip("/"), "release": CODE_VERSION}, [])
+    return job_dir(spark, job, {"source": base.rstrip("/"),
+                                "version": STATE_VERSIONS.get(job, 1)}, [])
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn, mode: str = "append"):
-    """Process everything available now, batch by batch, then stop."""
-    q = (stream.writeStream.outputMode(mode).foreachBatch(batch_fn)
+    """Process everything available now, batch by batch, then stop.
+
+    A batch is computed once, however many tables ``batch_fn`` writes from it.
+    """
+    def once(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            batch_fn(df, batch_id)
+        finally:
+            df.unpersist()
+
+    q = (stream.writeStream.outputMode(mode).foreachBatch(once)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
@@ -241,7 +257,11 @@ def upsert_member_stream(spark: SparkSession, members: DataFrame, changes: DataF
     so a restart never applies a change twice.  Deletes stay as tombstones, so
     a late, older change cannot bring a member back.
     """
-    nb = buckets or shuffle_partitions(spark)
+    # The number of buckets belongs to the stored table, not to the session.
+    stored = read_text(spark, f"{out}/buckets")
+    nb = int(stored) if stored else buckets or shuffle_partitions(spark)
+    if not stored:
+        write_text(spark, f"{out}/buckets", str(nb))
     vdir = f"{out}/versions"
     event_cols = EVENT_SCHEMA.fieldNames()
 
@@ -261,7 +281,9 @@ def upsert_member_stream(spark: SparkSession, members: DataFrame, changes: DataF
     def read_buckets(m: dict[int, int], only: set[int] | None = None) -> DataFrame:
         paths = [f"{version_dir(v)}/bucket={b}" for b, v in sorted(m.items())
                  if only is None or b in only]
-        paths = [p for p in paths if path_exists(spark, p)]
+        written = {f"{version_dir(v)}/{name}" for v in set(m.values())
+                   for name in list_names(spark, version_dir(v))}
+        paths = [p for p in paths if p in written]
         if not paths:
             return spark.createDataFrame([], EVENT_SCHEMA)
         return spark.read.schema(EVENT_SCHEMA).parquet(*paths)

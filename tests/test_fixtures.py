@@ -192,7 +192,7 @@ def test_cycle(spark):
     ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     e = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long")
     with pytest.raises(DidNotSettle):
-        longest_path_depth(ids, e, max_iter=20, job="cycle_depth")
+        longest_path_depth(ids, e, job="cycle_depth")
     r = kv(pagerank_fixed(ids, e, 100, 0.01, job="cycle_pr"), "id", "rank")
     assert all(abs(x - 0.637628) < 1e-6 for x in r.values())
     c, _ = pagerank_converged(ids, e, 0.001, 0.15, job="cycle_prc")
