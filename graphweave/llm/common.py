@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -81,6 +81,19 @@ def bit_filter(keys: DataFrame, column: str, log2_bits: int = 20) -> Callable[[C
     return test
 
 
+def text_runs(texts: list[str], most_chars: int = 1_000_000) -> Iterator[list[str]]:
+    """``texts`` in runs of about ``most_chars`` characters, to bound what is split at once."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= most_chars:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def tokenizer_folder(folder: str | None) -> str:
     """``folder``, or the one that the environment variable TOKENIZER_DIR names."""
     return folder or os.environ["TOKENIZER_DIR"]

@@ -16,7 +16,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import read_table, text_or_empty, tokenizer_folder
+from .common import read_table, text_or_empty, text_runs, tokenizer_folder
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -70,6 +70,9 @@ class TokenCounter:
             self.known[word[1:]] = -best[-1][1]
 
     def count(self, texts: list[str]) -> list[int]:
+        return [n for run in text_runs(texts) for n in self._count_run(run)]
+
+    def _count_run(self, texts: list[str]) -> list[int]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [t.split() for t in texts]

@@ -33,13 +33,13 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..session import work_root
-from .common import read_table, save_table, text_or_empty, tokenizer_folder
+from .common import read_table, save_table, text_or_empty, text_runs, tokenizer_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SKIPPABLE = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 ROWS_PER_FILE = 50_000
 NULL_ID = -(1 << 63)  # stands for a null document id
 
@@ -81,8 +81,12 @@ class Encoder:
             for piece, a, b in zip(group, at, [*at[1:], len(data)], strict=True):
                 self.known[piece] = data[a:b]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian integers of ``dtype``."""
+        for run in text_runs(texts):
+            yield from self._encode_run(run)
+
+    def _encode_run(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         split = [t.split(" ") for t in texts]
