@@ -144,24 +144,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     parts = save_table(with_anchors(segments(benchmark, item_id, item_text, width), terms))
     per_doc = save_table(find_alignments(parts, terms).groupBy("key").agg(F.collect_list(F.struct(
         "item", "width", "words", "shift", "starts")).alias("alignments")))
-    # Only the texts of documents with an alignment take part in the join.
+    # Only documents with an alignment take part in the join; the others stay where they are.
     has_alignment = bit_filter(per_doc, "key", log2_bits=23)
     key = row_key(doc_id, text)
     words = split_words(text_or_empty(text), GAP_ANY_CASE)
-    kept = [c for c in docs.columns]
-    rows = docs.select(F.struct(*kept).alias("doc"), key.alias("key"),
-                       F.size(words).cast("long").alias("n_words"),
-                       F.when(has_alignment(key), F.transform(
-                           words, lambda w: lower_ascii(w))).alias("words"))
-    joined = rows.join(per_doc, "key", "left")
-    matches = F.when(F.col("alignments").isNull(), F.array().cast(
-        "array<struct<item:string,width:int,hits:array<int>>>")).otherwise(
-        let(F.col("words"), lambda w: matched_windows(w, F.col("alignments"))))
-    return (joined.withColumn("matches", matches)
-            .select("doc.*", F.struct(
-                "n_words", covered_words(F.col("matches")).cast("long").alias("n_hit"),
-                F.array_sort(F.array_distinct(F.col("matches.item"))).alias("items"),
-                "matches").alias("overlap")))
+    no_match = F.array().cast("array<struct<item:string,width:int,hits:array<int>>>")
+
+    def rows(part: DataFrame) -> DataFrame:
+        return part.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+
+    def of_doc(column: Column) -> Column:
+        return let(split_words(F.coalesce(column, F.lit("")), GAP_ANY_CASE), lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            let(F.transform(w, lower_ascii), lambda x: F.coalesce(
+                matched_windows(x, F.col("alignments")), no_match)).alias("matches")))
+
+    touched = (rows(docs.filter(has_alignment(key))).join(per_doc, "key", "left")
+               .withColumn("found", of_doc(F.col("doc")[text])))
+    found = touched.select("doc.*", F.struct(
+        "found.n_words", covered_words(F.col("found.matches")).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.col("found.matches.item"))).alias("items"),
+        "found.matches").alias("overlap"))
+    clean = docs.filter(~has_alignment(key)).withColumn("overlap", F.struct(
+        F.size(words).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+        F.array().cast("array<string>").alias("items"), no_match.alias("matches")))
+    return found.unionByName(clean)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
