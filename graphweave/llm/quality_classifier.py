@@ -85,8 +85,9 @@ def margin_of(weights: np.ndarray, grams: np.ndarray) -> float:
 def class_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Log ratio of each n-gram's share among the good and the bad texts; 0 for rare ones."""
     size = 1 << FEATURE_BITS
-    counts = [np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side]),
-                          minlength=size) for side in (True, False)]
+    counts = np.zeros((2, size))
+    for row, is_good in zip(rows, good):
+        counts[int(not is_good)][row] += 1
     share = [(c + 1.0) / (n + 2.0) for c, n in zip(counts, (good.sum(), (~good).sum()))]
     return np.where(counts[0] + counts[1] >= MIN_TEXTS, np.log(share[0] / share[1]), 0.0)
 
@@ -96,18 +97,22 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, cost:
     """Weights of the scaled indicators, by coordinate descent on the dual problem."""
     weights = np.zeros(len(scale))
     duals = np.zeros(len(rows))
-    values = [scale[r] / np.sqrt(max(len(r), 1)) for r in rows]
-    norms = np.array([v @ v for v in values])
+
+    def values(i: int) -> np.ndarray:
+        return scale[rows[i]] / np.sqrt(max(len(rows[i]), 1))
+
+    norms = np.array([values(i) @ values(i) for i in range(len(rows))])
     sign = np.where(good, 1.0, -1.0)
     # Both classes weigh the same in total.
     most = cost * np.where(good, len(good) / (2 * good.sum()), len(good) / (2 * (~good).sum()))
     order = np.random.default_rng(seed)
     for _ in range(passes):
         for i in order.permutation(np.flatnonzero(norms)):
-            slack = sign[i] * (weights[rows[i]] @ values[i]) - 1
+            row = values(i)
+            slack = sign[i] * (weights[rows[i]] @ row) - 1
             new = min(max(duals[i] - slack / norms[i], 0.0), most[i])
             if new != duals[i]:
-                weights[rows[i]] += (new - duals[i]) * sign[i] * values[i]
+                weights[rows[i]] += (new - duals[i]) * sign[i] * row
                 duals[i] = new
     return weights * scale
 
@@ -125,15 +130,16 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit_model(texts: list[str], labels: list[int]) -> QualityModel:
-    """Fit on labelled texts; with fewer than ten of a class, every score is the good share."""
+def fit_model(rows: list[np.ndarray], labels: list[int]) -> QualityModel:
+    """Fit on the n-grams of labelled texts.
+
+    With fewer than ten texts of a class, every score is the share of good ones.
+    """
     good = np.array(labels, dtype=bool)
     if min(good.sum(), (~good).sum()) < 10:
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0,
                             float(np.log(share / (1 - share))))
-    codes = WordCodes()
-    rows = [ngrams(t, codes) for t in texts]
     unseen = np.zeros(len(rows), bool)  # a fifth of either class is for the curve
     unseen[np.flatnonzero(good)[::5]] = unseen[np.flatnonzero(~good)[::5]] = True
     seen = [r for r, u in zip(rows, unseen) if not u]
@@ -161,9 +167,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     sample = save_table(usable.filter(draw).groupBy("doc_id").agg(
         F.min("quality").cast("int").alias("label")))
     rows = (docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
-            .join(sample, "doc_id").select("doc_id", "text", "label").toPandas()
-            .sort_values(["doc_id", "text"]))
-    return fit_model(rows["text"].tolist(), rows["label"].tolist())
+            .join(sample, "doc_id").select("doc_id", packed_ngrams("text").alias("grams"), "label")
+            .toPandas().sort_values(["doc_id", "grams"]))
+    return fit_model([np.frombuffer(g, np.int32) for g in rows["grams"]], rows["label"].tolist())
+
+
+def packed_ngrams(text: str) -> Column:
+    """The n-grams of each text as packed 32-bit numbers, found where the text is read."""
+    codes = {}
+
+    @F.pandas_udf("binary")
+    def of(texts: pd.Series) -> pd.Series:
+        known = codes.setdefault("words", WordCodes())
+        return pd.Series([ngrams(t, known).tobytes() for t in texts], dtype=object)
+
+    return of(F.col(text))
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:
