@@ -9,7 +9,6 @@ key, and so do two strings of even weight that differ in two bits.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +29,6 @@ def check_bits(data: np.ndarray) -> np.ndarray:
     return rest << 1 | parity(data.astype(np.uint32) << 11 | rest)
 
 
-@cache
 def error_table() -> tuple[np.ndarray, np.ndarray]:
     """By syndrome: the data bits of the nearest error patterns, and how many there are."""
     checks = check_bits(np.arange(4096))
@@ -48,10 +46,14 @@ def error_table() -> tuple[np.ndarray, np.ndarray]:
     return errors, count
 
 
-def nearest(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each 24-bit string, up to six codeword indices, and which of them are used."""
+def nearest(strings: np.ndarray,
+            table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each 24-bit string, up to six codeword indices, and which of them are used.
+
+    ``table`` is the result of ``error_table``.
+    """
     strings = strings.astype(np.uint32)
-    errors, count = error_table()
+    errors, count = table
     syndrome = check_bits(strings >> 12) ^ (strings & 0xFFF)
     keys = (strings >> 12)[:, None] ^ errors[syndrome]
     return keys.astype(np.uint64), np.arange(KEYS) < count[syndrome][:, None]

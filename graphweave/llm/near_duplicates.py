@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import connected_components
-from . import golay
 from .common import read_table, save_table, text_or_empty
+from .golay import error_table, nearest, with_parity
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -68,12 +68,13 @@ def fingerprints(text, shingle: int = SHINGLE):
     return of(text)
 
 
-def code_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def code_keys(prints: np.ndarray,
+              table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All keys of each fingerprint: the keys, and the fingerprint each belongs to."""
     parts = [(prints >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.uint32)
              for at, n in SEGMENTS]
-    one_off = [golay.nearest(p) for p in parts]
-    two_off = [golay.nearest(golay.with_parity(p)) for p in parts]
+    one_off = [nearest(p, table) for p in parts]
+    two_off = [nearest(with_parity(p), table) for p in parts]
     keys, owners = [], []
 
     def add(kind: int, i: int, j: int, first, second) -> None:
@@ -138,9 +139,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find links of up to {MAX_BITS} bits")
 
+    table = error_table()
+
     def to_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, owners = code_keys(batch["print"].to_numpy().view(np.uint64))
+            keys, owners = code_keys(batch["print"].to_numpy().view(np.uint64), table)
             yield pd.DataFrame({"key": keys.view(np.int64), "print": owners.view(np.int64)})
 
     def to_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -144,13 +144,15 @@ class Repeats:
         return pd.DataFrame({"key": keys[docs], "pieces": [
             (x - starts[d]).astype("<u4").tobytes() for d, x in zip(docs, np.split(at, first[1:]))]})
 
-    def find(self, docs: DataFrame) -> DataFrame:
-        """``key`` and the packed positions ``pieces`` of each document that has repeats."""
-        judged = save_table(docs.mapInPandas(self.pack, PACKED).groupBy("range")
-                            .applyInPandas(lambda rows: self.judge(rows), PACKED))
-        found = judged.groupBy("chunk").applyInPandas(self.unpack, "key long, pieces binary")
-        # Rows that are equal in id and text share a key and a result.
-        return save_table(found.groupBy("key").agg(F.max("pieces").alias("pieces")))
+
+def find_repeats(docs: DataFrame, anchors: bool, ranges: int) -> DataFrame:
+    """``key`` and the packed positions ``pieces`` of each document that has repeats."""
+    exchange = Repeats(anchors, ranges)
+    judged = save_table(docs.mapInPandas(exchange.pack, PACKED).groupBy("range")
+                        .applyInPandas(lambda rows: exchange.judge(rows), PACKED))
+    found = judged.groupBy("chunk").applyInPandas(exchange.unpack, "key long, pieces binary")
+    # Rows that are equal in id and text share a key and a result.
+    return save_table(found.groupBy("key").agg(F.max("pieces").alias("pieces")))
 
 
 def keep_first_copies(text: str, repeats: bytes | None) -> tuple[int, int, str]:
@@ -177,9 +179,9 @@ def with_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_ID)).alias("doc_id"),
                        key.alias("key"), text_or_empty(text).alias("text"))
     ranges = max(shuffle_partitions(docs.sparkSession), math.ceil(docs.count() / ROWS_PER_RANGE))
-    pieces = Repeats(True, ranges).find(rows)
+    pieces = find_repeats(rows, True, ranges)
     has_pieces = bit_filter(pieces, "key", log2_bits=23)
-    repeats = Repeats(False, ranges).find(rows.filter(has_pieces(F.col("key"))).join(pieces, "key"))
+    repeats = find_repeats(rows.filter(has_pieces(F.col("key"))).join(pieces, "key"), False, ranges)
     repeats = repeats.select(F.col("key").alias("_key"), F.col("pieces").alias("repeats"))
     has_repeats = bit_filter(repeats, "_key", log2_bits=23)
     # Only the texts of documents with repeats take part in the join.

@@ -5,6 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from conftest_llm import prose, texts_of
+from graphweave.llm.golay import error_table
 from graphweave.llm.near_duplicates import (code_keys, fingerprint, keep_one_per_group,
                                             link_fingerprints, near_duplicate_groups)
 from graphweave.operators.components import connected_components
@@ -36,13 +37,13 @@ def test_fingerprints_match_a_plain_model(odd_docs):
 
 
 def test_linked_fingerprints_always_share_a_key():
-    rng = np.random.default_rng(3)
+    rng, table = np.random.default_rng(3), error_table()
     for _ in range(300):
         a = int(rng.integers(0, 2**63))
         b = a
         for bit in rng.choice(64, 4, replace=False):
             b ^= 1 << int(bit)
-        keys = [set(code_keys(np.array([x], np.uint64))[0].tolist()) for x in (a, b)]
+        keys = [set(code_keys(np.array([x], np.uint64), table)[0].tolist()) for x in (a, b)]
         assert keys[0] & keys[1]
 
 
