@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import degrees as deg
 from ..operators.paths import longest_path_depth
 from ..operators.ranking import pagerank_converged, pagerank_fixed
-from ..sources.edge_list import canonical, classify_lines, good_edges, load_edges
+from ..sources.edge_list import (canonical, classify_lines, good_edges, load_edges,
+                                 malformed_lines, read_graph)
 from ..sources.follow import edge_ends
 from ..storage import job_dir, write_table
 from .tables import table_path
@@ -82,6 +83,21 @@ SELECT least(src, dst) AS src, greatest(src, dst) AS dst, 1 AS attr FROM g
 """
 
 
+def citation_graph_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paper in a folder of citation files, with the citations it makes and receives.
+
+    Writes the graph's edge and vertex tables, and the malformed lines with
+    their file and line number as a quarantine table.
+    """
+    out = job_dir(spark, "citation_graph_from_files", {}, [folder])
+    edges = write_table(read_graph(spark, folder).edges, f"{out}/edges")
+    write_table(malformed_lines(spark, folder), f"{out}/quarantine")
+    return write_table(deg.in_out_degrees(edges).select(
+        F.col("id").alias("paper_id"), F.lit(1).alias("attr"),
+        F.col("out_degree").alias("cites"), F.col("in_degree").alias("cited_by")),
+        f"{out}/vertices")
+
+
 def citation_counts(spark: SparkSession, base: str) -> DataFrame:
     """Citations received by each cited paper."""
     d = deg.in_degrees(citation_edges(spark, base))
