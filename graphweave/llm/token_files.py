@@ -235,7 +235,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         "start": row.start + np.cumsum(lengths) - lengths,
                         "n_tokens": lengths, "ids_crc32": sums})
 
-    files = manifest.select("folder", "file", "start").repartition("file")
+    # A stated number of partitions: adaptive execution would put all files into one task,
+    # since it sees only the few bytes of their names.
+    files = manifest.select("folder", "file", "start").repartition(max(manifest.count(), 1))
     rows = files.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
     return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NULL_ID)))
 

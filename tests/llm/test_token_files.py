@@ -54,6 +54,13 @@ def test_files_round_trip(spark, odd_docs, path):
     assert read_token_files(write_token_files(docs.limit(0), path)).count() == 0
 
 
+def test_every_file_is_read_in_its_own_task(spark, path):
+    manifest = write_token_files(spark.range(400).select(
+        F.col("id").alias("doc_id"), F.lit("a few words").alias("text")), path)
+    tasks = read_token_files(manifest).select(F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == manifest.count() > 1
+
+
 def test_damage_is_noticed_and_other_tools_can_read():
     out = io.BytesIO()
     writer = TokenFileWriter(out, np.dtype("<u4"))
