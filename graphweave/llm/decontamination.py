@@ -7,6 +7,11 @@ up: their position lists, moved back by the term's offset in the passage, must
 meet at one alignment of passage and document.  The few alignments that remain
 are compared word by word, so the result is exact.
 
+Passages copied with small changes are found by proximity.  A window of ten
+words in which up to two are inserted, dropped or changed keeps at least two of
+its runs of three words.  Where two such runs of a window stand close to their
+places, it is a near match if nearly all of its words do.
+
 All stages are joins and groupings of built-in expressions.  Frequent words are
 never anchors as long as a window has rarer ones, so their long position lists
 are never stored.
@@ -21,6 +26,8 @@ from .common import bit_filter, let, read_table, save_table, split_words, text_o
 WINDOW = 10
 # Long passages are cut into overlapping segments of this many windows.
 SEGMENT_WINDOWS = 100
+# In a near match, one word in so many may be missing, and words may be off by as many places.
+WORDS_PER_CHANGE = 5
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Everything that separates words, before and after A-Z are lower-cased.
@@ -107,6 +114,58 @@ def find_alignments(parts: DataFrame, terms: DataFrame) -> DataFrame:
             .select("key", "item", "width", "words", "shift", "starts"))
 
 
+def word_runs(texts: DataFrame, *keep: str) -> DataFrame:
+    """Every three words in a row of the array ``words``: position ``pos`` and hash ``run``."""
+    words = F.col("words")
+    after = [F.slice(words, n, F.greatest(F.size(words), F.lit(1))) for n in (2, 3)]
+    runs = F.arrays_zip(words.alias("a"), after[0].alias("b"), after[1].alias("c"))
+    return (texts.select(*keep, F.posexplode(runs).alias("pos", "r"))
+            .filter(F.col("r.c").isNotNull())
+            .select(*keep, "pos", F.xxhash64(*[lower_ascii(F.col(f"r.{x}")) for x in "abc"])
+                    .alias("run")))
+
+
+def slack(width: Column) -> Column:
+    """How many words of a window may be missing, and how far the others may be off."""
+    return F.floor(width / WORDS_PER_CHANGE).cast("int")
+
+
+def find_near_alignments(parts: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Like ``find_alignments``, for windows with two runs of words close to their places."""
+    known = save_table(word_runs(parts, "segment", "width").withColumnRenamed("pos", "offset"))
+    is_known = bit_filter(known, "run")
+    words = docs.select(row_key(doc_id, text).alias("key"),
+                        split_words(text_or_empty(text), GAP_ANY_CASE).alias("words"))
+    shift = F.col("pos") - F.col("offset")
+    found = (word_runs(words, "key").filter(is_known(F.col("run"))).join(known, "run")
+             .select("key", "segment", "offset", F.explode(F.sequence(
+                 shift - slack(F.col("width")), shift + slack(F.col("width")))).alias("shift"))
+             .groupBy("key", "segment", "shift").agg(F.collect_set("offset").alias("offsets"))
+             .filter(F.size("offsets") > 1))
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size("words") - F.col("width")),
+        lambda s: F.size(F.filter("offsets", lambda o: (o >= s) & (o <= s + F.col("width") - 3))) > 1)
+    return (found.join(parts, "segment").withColumn("starts", starts)
+            .filter(F.size("starts") > 0)
+            .select("key", "item", "width", "words", "shift", "starts"))
+
+
+def near_items(doc_words: Column, alignments: Column) -> Column:
+    """The items of which a window has nearly all words close to their places."""
+    def stands(a: Column, start: Column) -> Column:
+        def close(word: Column, i: Column) -> Column:
+            place = a["shift"] + start + i
+            first = F.greatest(place - slack(a["width"]), F.lit(0))
+            end = F.greatest(place + slack(a["width"]) + 1, first)
+            return F.array_contains(F.slice(doc_words, first + 1, end - first), word)
+
+        window = F.slice(a["words"], start + 1, a["width"])
+        return F.size(F.filter(window, close)) >= a["width"] - slack(a["width"])
+
+    near = F.filter(alignments, lambda a: F.exists(a["starts"], lambda s: stands(a, s)))
+    return F.array_sort(F.array_distinct(F.transform(near, lambda a: a["item"])))
+
+
 def matched_windows(doc_words: Column, alignments: Column) -> Column:
     """The alignments as (item, width, hits): document positions where whole windows are equal."""
     def verify(a: Column) -> Column:
@@ -132,23 +191,32 @@ def covered_words(matches: Column) -> Column:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                        text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", width: int = WINDOW) -> DataFrame:
-    """``docs`` with a column ``overlap``: ``n_words``, ``n_hit``, ``items`` and ``matches``.
+    """``docs`` with a column ``overlap`` that tells which benchmark texts a document holds.
+
+    Its fields are ``n_words``, ``n_hit``, ``items``, ``matches`` and ``near_items``.
 
     A benchmark text counts by its windows of ``width`` words, or as one window
     if it is shorter; one without words never matches.  ``n_hit`` counts the
     document's words inside a matched window, ``items`` lists the ids of the
     benchmark texts found, sorted as strings, and ``matches`` gives their
-    positions.  A null or empty document has no words and no match.
+    positions.  ``near_items`` lists the benchmark texts found only with small
+    changes: in a window of ten words, two may be missing and the others up to
+    two places off.  A null or empty document has no words and no match.
     """
     terms = corpus_terms(docs, doc_id, text)
     parts = save_table(with_anchors(segments(benchmark, item_id, item_text, width), terms))
-    per_doc = save_table(find_alignments(parts, terms).groupBy("key").agg(F.collect_list(F.struct(
-        "item", "width", "words", "shift", "starts")).alias("alignments")))
+    alignment = F.struct("item", "width", "words", "shift", "starts")
+    per_doc = save_table(
+        find_alignments(parts, terms).withColumn("near", F.lit(False))
+        .unionByName(find_near_alignments(parts, docs, doc_id, text).withColumn("near", F.lit(True)))
+        .groupBy("key").agg(F.collect_list(F.when(~F.col("near"), alignment)).alias("alignments"),
+                            F.collect_list(F.when(F.col("near"), alignment)).alias("near")))
     # Only documents with an alignment take part in the join; the others stay where they are.
     has_alignment = bit_filter(per_doc, "key", log2_bits=23)
     key = row_key(doc_id, text)
     words = split_words(text_or_empty(text), GAP_ANY_CASE)
     no_match = F.array().cast("array<struct<item:string,width:int,hits:array<int>>>")
+    no_items = F.array().cast("array<string>")
 
     def rows(part: DataFrame) -> DataFrame:
         return part.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
@@ -156,25 +224,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     def of_doc(column: Column) -> Column:
         return let(split_words(F.coalesce(column, F.lit("")), GAP_ANY_CASE), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
-            let(F.transform(w, lower_ascii), lambda x: F.coalesce(
-                matched_windows(x, F.col("alignments")), no_match)).alias("matches")))
+            let(F.transform(w, lower_ascii), lambda x: let(
+                F.coalesce(matched_windows(x, F.col("alignments")), no_match),
+                lambda m: F.struct(m.alias("matches"), F.coalesce(near_items(x, F.filter(
+                    "near", lambda a: ~F.exists(m, lambda e: e["item"] == a["item"]))),
+                    no_items).alias("near_items")))).alias("of")))
 
     touched = (rows(docs.filter(has_alignment(key))).join(per_doc, "key", "left")
                .withColumn("found", of_doc(F.col("doc")[text])))
     found = touched.select("doc.*", F.struct(
-        "found.n_words", covered_words(F.col("found.matches")).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.col("found.matches.item"))).alias("items"),
-        "found.matches").alias("overlap"))
+        "found.n_words", covered_words(F.col("found.of.matches")).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.col("found.of.matches.item"))).alias("items"),
+        "found.of.matches", "found.of.near_items").alias("overlap"))
     clean = docs.filter(~has_alignment(key)).withColumn("overlap", F.struct(
         F.size(words).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
-        F.array().cast("array<string>").alias("items"), no_match.alias("matches")))
+        no_items.alias("items"), no_match.alias("matches"), no_items.alias("near_items")))
     return found.unionByName(clean)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that hold no window of any benchmark text."""
+    """The rows of ``docs`` that hold no window of any benchmark text, changed a little or not."""
     found = find_contamination(docs, benchmark, **options)
-    return found.filter(F.col("overlap.n_hit") == 0).select(*docs.columns)
+    return found.filter((F.col("overlap.n_hit") == 0) & (F.size("overlap.near_items") == 0)).select(
+        *docs.columns)
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:
@@ -186,4 +258,5 @@ def document_contamination(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", o["n_words"].alias("n_words"), o["n_hit"].alias("n_hit"),
         F.size(o["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(o["items"], ","), 256).alias("items_sha256"),
-        (o["n_hit"] > 0).alias("contaminated"), o["items"].alias("items"))
+        (o["n_hit"] > 0).alias("contaminated"), o["items"].alias("items"),
+        o["near_items"].alias("near_items"))

@@ -49,3 +49,24 @@ def test_removal_keeps_clean_rows_and_columns(spark, odd_docs):
     assert {r["doc_id"] for r in odd_docs.collect()} - {r["doc_id"] for r in kept.collect()} == {4, 5}
     assert remove_contaminated(odd_docs, bench.limit(0)).count() == odd_docs.count()
     assert remove_contaminated(odd_docs.filter(F.lit(False)), bench).count() == 0
+
+
+def test_passages_with_small_changes_are_near_matches(spark):
+    passage, other = prose(21, 45).split(), prose(22, 45).split()
+
+    def every(n, change):
+        return " ".join(x for i, w in enumerate(passage) for x in (change(w) if i % n == n // 2 else [w]))
+
+    texts = [every(8, lambda w: [w, "extra"]), every(8, lambda w: []), every(8, lambda w: ["other"]),
+             every(5, lambda w: ["Other"]).upper(), " ".join(passage), every(2, lambda w: ["other"]),
+             " ".join(sorted(passage)), " ".join(passage[:6] + other[:6]), None]
+    docs = spark.createDataFrame(
+        [(i, t and f"{prose(i, 30)} {t} {prose(i + 50, 30)}") for i, t in enumerate(texts)],
+        "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(passage)), (2, "w")], "item_id long, text string")
+    found = {r["doc_id"]: r["overlap"] for r in find_contamination(docs, bench).collect()}
+    assert [i for i in found if found[i]["items"]] == [4]
+    assert sorted(i for i in found if found[i]["near_items"] == ["1"]) == [0, 1, 2, 3]
+    assert all(not found[i]["near_items"] for i in range(4, 9))
+    kept = remove_contaminated(docs, bench).collect()
+    assert sorted(r["doc_id"] for r in kept) == [5, 6, 7, 8]
