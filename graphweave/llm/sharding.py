@@ -2,9 +2,10 @@
 
 Rows are ordered by the hash of their text, so equal texts stand together.  A
 sample drawn in proportion to size gives quantiles that split this order into
-many ranges of similar weight.  Each range is then measured exactly; one that
-is overfull, such as a text with very many copies, is subdivided by document
-id.  With the sums of all ranges known, every row's place in the whole order
+many ranges of similar weight.  Each range is then measured exactly.  In one that
+is overfull, a text with very many copies gets a range of its own, which is
+subdivided by document id; the other texts are subdivided by their hash, so
+their copies stay together.  With the sums of all ranges known, every row's place in the whole order
 follows from its place in its range, and so do its shard and its slot.
 """
 
@@ -56,10 +57,24 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id
         return pd.Series(np.searchsorted(splitters, keys.to_numpy(), side="right").astype("int32"))
 
     rows = save_table(sized.withColumn("range", range_of("key")))
-    measured = rows.groupBy("range").agg(F.sum("size").alias("bytes"))
-    parts = save_table(measured.select("range", F.ceil(
-        F.col("bytes") * n_ranges / F.lit(2 * max(total, 1))).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")).cast("int")
+
+    def parts_of(rows: DataFrame) -> DataFrame:
+        measured = rows.groupBy("range").agg(F.sum("size").alias("bytes"))
+        return save_table(measured.select("range", F.ceil(
+            F.col("bytes") * n_ranges / F.lit(2 * max(total, 1))).cast("int").alias("parts")))
+
+    # Few texts can be this large, so numbering them in one task is cheap.
+    large = save_table(
+        rows.join(parts_of(rows).filter(F.col("parts") > 1), "range", "left_semi")
+        .groupBy("key").agg(F.sum("size").alias("bytes"))
+        .filter(F.col("bytes") > WHOLE_GROUP_SHARE * total / shards)
+        .select("key", (F.row_number().over(Window.orderBy("key")) + n_ranges).alias("own_range")))
+    rows = (rows.join(large, "key", "left")
+            .withColumn("range", F.coalesce("own_range", "range")).drop("own_range"))
+    parts = parts_of(rows)
+    spread_by = F.when(F.col("range") > n_ranges, F.xxhash64("doc_id", F.lit("part"))).otherwise(
+        F.xxhash64("key", F.lit("part")))
+    part = F.pmod(spread_by, F.col("parts")).cast("int")
     rows = rows.join(parts, "range").withColumn("part", part).drop("parts")
 
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)

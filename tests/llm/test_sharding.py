@@ -25,6 +25,17 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sum(len(h) > 1 for h in homes.values()) == 1  # only the hot text is split
 
 
+def test_pairs_beside_a_hot_text_stay_together(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") % 3 == 0, F.lit("hot text 00000")).otherwise(
+        F.format_string("pair text %05d", F.expr("id div 3"))).alias("text"))
+    homes = defaultdict(set)
+    for r in shard_documents(docs).collect():
+        homes[r["text_crc32"]].add(r["shard"])
+    assert len(homes) == 3001
+    assert [h for h in homes if len(homes[h]) > 1] == [zlib.crc32(b"hot text 00000")]
+
+
 def test_odd_rows(spark, odd_docs):
     texts = texts_of(odd_docs)
     rows = shard_documents(odd_docs, shards=3).collect()
