@@ -26,6 +26,9 @@ from .common import read_table, save_table, text_or_empty
 FEATURE_BITS = 18
 MAX_TRAINING_ROWS = 20_000
 MIN_TEXTS = 4  # an n-gram must occur in so many training texts
+FOLDS = 5
+FEW_TEXTS = 10  # with fewer texts of a class, none can be spared for the curve
+RARE_CLASS_SHARE = 0.1  # of the training rows, kept for a class with few labels
 CACHED_WORDS = 500_000
 KEEP_SCORE = 0.7
 
@@ -133,19 +136,41 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def fit_model(rows: list[np.ndarray], labels: list[int]) -> QualityModel:
     """Fit on the n-grams of labelled texts.
 
-    With fewer than ten texts of a class, every score is the share of good ones.
+    A fifth of either class is for the curve only.  If a class has few texts, the
+    curve is fitted on the margins that each fifth gets from a model of the
+    others.  With texts of one class only, every score is the share of good ones.
     """
     good = np.array(labels, dtype=bool)
-    if min(good.sum(), (~good).sum()) < 10:
+    fewest = min(good.sum(), (~good).sum())
+    if not fewest:
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0,
                             float(np.log(share / (1 - share))))
-    unseen = np.zeros(len(rows), bool)  # a fifth of either class is for the curve
-    unseen[np.flatnonzero(good)[::5]] = unseen[np.flatnonzero(~good)[::5]] = True
-    seen = [r for r, u in zip(rows, unseen) if not u]
-    weights = fit_hinge(seen, good[~unseen], class_ratios(seen, good[~unseen]))
-    margins = np.array([margin_of(weights, r) for r, u in zip(rows, unseen) if u])
-    slope, offset = fit_curve(margins, good[unseen])
+    fold = np.zeros(len(rows), int)
+    for of_class in (good, ~good):
+        fold[of_class] = np.arange(of_class.sum()) % FOLDS
+
+    def fit(seen: np.ndarray) -> np.ndarray:
+        known = [r for r, s in zip(rows, seen) if s]
+        return fit_hinge(known, good[seen], class_ratios(known, good[seen]))
+
+    def margins(weights: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return np.array([margin_of(weights, r) for r, o in zip(rows, of) if o])
+
+    if fewest >= FEW_TEXTS:
+        unseen = fold == 0
+        weights = fit(~unseen)
+        slope, offset = fit_curve(margins(weights, unseen), good[unseen])
+    else:
+        weights = fit(np.ones(len(rows), bool))
+        crossed = np.zeros(len(rows))
+        for k in range(FOLDS):
+            unseen = fold == k
+            if unseen.any():
+                # The only text of a class cannot be left out.
+                both = len(set(good[~unseen])) == 2
+                crossed[unseen] = margins(fit(~unseen) if both else weights, unseen)
+        slope, offset = fit_curve(crossed, good)
     return QualityModel(weights.astype(np.float32), slope, offset)
 
 
@@ -159,13 +184,18 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     """Fit on at most about ``max_rows`` labelled documents outside the held-out quarter.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are left
-    out).  If there are more labels, a random part of the ids is used.
+    out).  If there are more labels, a random part of the ids is used, with a
+    larger part of a rare class; scores then refer to the mix of the sample.
     """
     usable = labels.filter(~held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-    share = max_rows / max(usable.count(), 1)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = save_table(usable.filter(draw).groupBy("doc_id").agg(
-        F.min("quality").cast("int").alias("label")))
+    labelled = save_table(usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
+    sizes = dict(labelled.groupBy("label").count().collect())
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000))
+    chosen = F.lit(False)
+    for label, size in sizes.items():
+        share = max(max_rows / sum(sizes.values()), RARE_CLASS_SHARE * max_rows / size)
+        chosen = chosen | ((F.col("label") == label) & (draw < int(share * 1_000_000)))
+    sample = save_table(labelled.filter(chosen))
     rows = (docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
             .join(sample, "doc_id").select("doc_id", packed_ngrams("text").alias("grams"), "label")
             .toPandas().sort_values(["doc_id", "grams"]))

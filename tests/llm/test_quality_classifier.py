@@ -44,3 +44,17 @@ def test_odd_rows_and_missing_labels(spark, odd_docs):
     model = train_quality_model(odd_docs, nulls)
     scores = [r["s"] for r in odd_docs.select(quality_score(model).alias("s")).collect()]
     assert all(0 <= s <= 1 for s in scores)
+
+
+def test_few_or_rare_bad_labels_still_reject_bad_texts(spark):
+    docs, labels = labelled(spark, 2400)
+    bad = (F.col("quality") == 0) & ~held_out()
+    few = labels.filter((F.col("quality") == 1) & (F.col("doc_id") < 90) | bad & (F.col("doc_id") < 40))
+    rare = labels.filter((F.col("quality") == 1) | bad & (F.col("doc_id") < 120))
+    assert 2 < few.filter(bad).count() < 10
+    for some, max_rows in ((few, 20_000), (rare, 300)):
+        model = train_quality_model(docs, some, max_rows=max_rows)
+        scored = docs.join(labels, "doc_id").filter(held_out()).groupBy("quality").agg(
+            F.avg((quality_score(model) >= 0.7).cast("int")).alias("kept"))
+        kept = {r["quality"]: r["kept"] for r in scored.collect()}
+        assert kept[1] > 0.8 and kept[0] < 0.4, kept
