@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators.components import connected_components
 from .common import read_table, save_table, text_or_empty
@@ -170,6 +170,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInPandas(to_links, "a long, b long"))
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """One number for a row's id and text."""
+    return F.xxhash64(F.col(doc_id), F.col(text))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id`` for every row of ``docs``.
@@ -178,7 +183,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     over links of at most ``max_bits`` differing fingerprint bits.  Texts that
     are null, empty or blank have fingerprint 0 and are linked like any other.
     """
-    marked = save_table(docs.select(F.col(doc_id).alias("doc_id"),
+    return grouped_rows(docs, doc_id, text, shingle, max_bits).select(
+        "doc_id", "print", "component_id")
+
+
+def grouped_rows(docs: DataFrame, doc_id: str, text: str, shingle: int,
+                 max_bits: int) -> DataFrame:
+    """The groups with each row's ``key`` and with ``group``, which null ids do not blur."""
+    marked = save_table(docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("key"),
                                     fingerprints(text_or_empty(text), shingle).alias("print")))
     distinct = save_table(marked.groupBy("print").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")))
@@ -191,21 +203,30 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     known = save_table(
         grouped.join(smallest, "component", "left")
         .filter(F.col("component").isNotNull() | (F.col("n") > 1))
-        .select("print", F.coalesce("component_id", "first").alias("component_id")))
+        .select("print", "component", F.coalesce("component_id", "first").alias("component_id")))
     return (marked.join(known, "print", "left")
-            .select("doc_id", "print", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "key", "print", F.coalesce("component", "print").alias("group"),
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents of ``docs`` that have the smallest id of their group.
-
-    Rows that share the id of a staying document all stay.
-    """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
-    stay = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("stay")).distinct()
-    return docs.join(stay, docs[doc_id].eqNullSafe(stay["stay"]), "left_semi")
+    """One row of ``docs`` for each group: the one with the smallest id, null ids last."""
+    rows = grouped_rows(docs, doc_id, text, shingle, max_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    stay = save_table(rows.groupBy("group").agg(F.min(order).alias("first"))
+                      .select(F.col("first.key").alias("_key")))
+    repeated = save_table(rows.groupBy("key").count().filter(F.col("count") > 1)
+                          .join(stay, F.col("key") == F.col("_key"), "left_semi").select("key"))
+    key = row_key(doc_id, text)
+    if repeated.isEmpty():
+        return docs.join(stay, key == F.col("_key"), "left_semi")
+    # Rows equal in id and text share a key; one of them stays.
+    once = stay.join(repeated, F.col("_key") == F.col("key"), "left_anti")
+    one_of_many = (docs.withColumn("_row_key", key)
+                   .join(repeated, F.col("_row_key") == F.col("key"), "left_semi")
+                   .dropDuplicates(["_row_key"]).drop("_row_key"))
+    return docs.join(once, key == F.col("_key"), "left_semi").unionByName(one_of_many)
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

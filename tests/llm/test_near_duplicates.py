@@ -83,3 +83,14 @@ def test_copies_are_grouped_and_one_stays(spark, odd_docs):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
     assert near_duplicate_groups(docs.filter(F.lit(False))).count() == 0
+
+
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    a, b, c = prose(60, 400), prose(61, 400), prose(62, 400)
+    rows = [(1, a), (1, a), (2, a), (1, b), (3, b), (None, c), (None, c), (None, prose(63, 400)),
+            (4, prose(64, 400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, a), (1, b), (None, c), *rows[7:]], key=str)
