@@ -32,7 +32,7 @@ BLOCK = WINDOW // 2
 CHUNK_WORDS = 2_000_000
 ROWS_PER_RANGE = 5_000
 NULL_ID = -(1 << 63)
-PACKED = "range int, chunk long, a binary, b binary, c binary"
+PACKED = "range int, chunk long, a binary, b binary, c binary, d binary"
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -95,6 +95,7 @@ class Repeats:
         distinct, first, back, count = np.unique(
             h[at], return_index=True, return_inverse=True, return_counts=True)
         first = at[first]
+        twins = np.empty((0, 2), np.uint32)
         if self.anchors:
             settled = at[count[back] > 1]
             blocks = np.zeros(len(distinct), bool)
@@ -102,16 +103,23 @@ class Repeats:
             extra, sent = blocks.astype(np.uint8), (distinct & np.uint64(0xFFFFFFFF)).astype("<u4")
         else:
             one = first[back]
-            settled = at[(ids[of[at]] > ids[of[one]]) | ((of[at] == of[one]) & (at > one))]
+            leads = at == one  # the first copy in its row
+            if len(np.unique(ids)) < len(ids):
+                leads[np.unique(back * len(docs) + of[at], return_index=True)[1]] = True
+            same_id = ids[of[at]] == ids[of[one]]
+            settled = at[~(same_id & leads)]
+            # Other rows with the id of the sent copy share its verdict.
+            twin = same_id & leads & (at != one)
+            twins = np.stack([one[twin], at[twin]], axis=1)
             extra, sent = ids[of[first]], distinct
         cuts = np.searchsorted(distinct, np.array(
             [min(r * self.step, (1 << 64) - 1) for r in range(1, self.ranges)], np.uint64))
         rows = [(-1 - number % self.ranges, number, keys.tobytes(), starts.astype("<i8").tobytes(),
-                 settled.astype("<u4").tobytes())]
+                 settled.astype("<u4").tobytes(), twins.astype("<u4").tobytes())]
         for r, (s, f, e) in enumerate(zip(*(np.split(x, cuts) for x in (sent, first, extra)))):
             if len(s):
-                rows.append((r, number, s.tobytes(), f.astype("<u4").tobytes(), e.tobytes()))
-        return pd.DataFrame(rows, columns=["range", "chunk", "a", "b", "c"])
+                rows.append((r, number, s.tobytes(), f.astype("<u4").tobytes(), e.tobytes(), b""))
+        return pd.DataFrame(rows, columns=["range", "chunk", "a", "b", "c", "d"])
 
     def judge(self, rows: pd.DataFrame) -> pd.DataFrame:
         """For the windows of one hash range, the positions that are repeats."""
@@ -137,8 +145,10 @@ class Repeats:
         """The repeated positions of a chunk, by document."""
         head = rows[rows["range"] < 0].iloc[0]
         keys, starts = np.frombuffer(head["a"], "<i8"), np.frombuffer(head["b"], "<i8")
-        at = np.unique(np.concatenate([np.frombuffer(x, "<u4") for x in (
-            head["c"], *rows.loc[rows["range"] >= 0, "b"])])).astype(np.int64)
+        judged = np.frombuffer(b"".join(rows.loc[rows["range"] >= 0, "b"]), "<u4")
+        twins = np.frombuffer(head["d"], "<u4").reshape(-1, 2)
+        at = np.unique(np.concatenate([np.frombuffer(head["c"], "<u4"), judged, twins[
+            np.isin(twins[:, 0], judged), 1]])).astype(np.int64)
         of = np.searchsorted(starts, at, side="right") - 1
         docs, first = np.unique(of, return_index=True)
         return pd.DataFrame({"key": keys[docs], "pieces": [
@@ -152,7 +162,11 @@ def find_repeats(docs: DataFrame, anchors: bool, ranges: int) -> DataFrame:
                         .applyInPandas(lambda rows: exchange.judge(rows), PACKED))
     found = judged.groupBy("chunk").applyInPandas(exchange.unpack, "key long, pieces binary")
     # Rows that are equal in id and text share a key and a result.
-    return save_table(found.groupBy("key").agg(F.max("pieces").alias("pieces")))
+    lists = found.groupBy("key").agg(F.collect_set("pieces").alias("lists"))
+    union = F.unhex(F.array_join(F.array_distinct(F.flatten(F.transform("lists", lambda p: (
+        F.regexp_extract_all(F.hex(p), F.lit("(.{8})")))))), ""))
+    return save_table(lists.select("key", F.when(F.size("lists") == 1, F.col("lists")[0])
+                                   .otherwise(union).alias("pieces")))
 
 
 def keep_first_copies(text: str, repeats: bytes | None) -> tuple[int, int, str]:

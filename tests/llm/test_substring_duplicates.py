@@ -46,3 +46,12 @@ def test_repeated_rows_keep_their_text(spark):
                                  "doc_id long, text string").repartition(2)
     assert {r["kept"]["n_removed"] for r in remove_repeats(docs).collect()} == {0}
     assert remove_repeats(docs.filter(F.lit(False))).count() == 0
+
+
+def test_rows_that_share_an_id_all_lose_a_repeated_passage(spark):
+    passage = prose(95, 30)
+    first = spark.createDataFrame([(1, passage)], "doc_id long, text string").coalesce(1)
+    later = spark.createDataFrame([(5, f"{prose(i, 25)} {passage}") for i in (96, 97, 97)],
+                                  "doc_id long, text string").coalesce(1)
+    rows = remove_repeats(first.unionByName(later)).collect()
+    assert sorted((r["doc_id"], r["kept"]["n_removed"]) for r in rows) == [(1, 0)] + [(5, 30)] * 3
