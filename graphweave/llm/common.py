@@ -23,6 +23,15 @@ def text_or_empty(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def sealed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``document``, so that no name can clash; ``inside`` names a field."""
+    return docs.select(F.struct("*").alias("document"))
+
+
+def inside(column: str) -> str:
+    return f"document.`{column}`"
+
+
 def split_words(text: Column, gap: str = GAP) -> Column:
     """The words of ``text`` as an array; no words for an empty text."""
     return F.array_remove(F.split(text, gap), "")

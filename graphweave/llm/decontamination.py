@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import bit_filter, let, read_table, save_table, split_words, text_or_empty
+from .common import (bit_filter, inside, let, read_table, save_table, sealed, split_words,
+                     text_or_empty)
 
 WINDOW = 10
 # Long passages are cut into overlapping segments of this many windows.
@@ -46,17 +47,30 @@ def row_key(doc_id: str, text: str) -> Column:
 
 
 def segments(benchmark: DataFrame, item_id: str, text: str, width: int) -> DataFrame:
-    """``segment``, ``item``, ``words`` and ``width`` of each stretch of a passage."""
+    """``segment``, ``item``, ``words``, ``width`` and ``windows`` of each stretch of a passage.
+
+    ``windows`` are the starts of the windows to look for: of equal windows of an item
+    only the first, so a passage that repeats itself takes no more work than its content.
+    """
     words = split_words(lower_ascii(text_or_empty(text)), GAP_ANY_CASE)
-    items = (benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
-                              words.alias("all_words"))
-             .filter(F.size("all_words") > 0).distinct()
-             .withColumn("width", F.least(F.lit(width), F.size("all_words"))))
-    starts = F.sequence(F.lit(1), F.size("all_words") - F.col("width") + 1,
-                        F.lit(SEGMENT_WINDOWS))
-    return (items.withColumn("start", F.explode(starts))
-            .select(F.xxhash64("item", "all_words", "start").alias("segment"), "item", "width",
-                    F.slice("all_words", F.col("start"),
+    items = save_table(
+        benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
+                         words.alias("all_words"))
+        .filter(F.size("all_words") > 0).distinct()
+        .withColumn("width", F.least(F.lit(width), F.size("all_words")))
+        .withColumn("passage", F.xxhash64("item", "all_words")))
+    last = F.size("all_words") - F.col("width")
+    spelled = F.transform(F.sequence(F.lit(0), last),
+                          lambda s: F.xxhash64(F.slice("all_words", s + 1, F.col("width"))))
+    part = F.floor(F.col("start") / SEGMENT_WINDOWS).alias("part")
+    windows = (items.select("passage", F.posexplode(spelled).alias("start", "window"))
+               .groupBy("passage", "window").agg(F.min("start").alias("start"))
+               .groupBy("passage", part).agg(F.sort_array(F.collect_list(
+                   F.col("start") % SEGMENT_WINDOWS)).alias("windows")))
+    return (items.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SEGMENT_WINDOWS))))
+            .withColumn("part", part).join(windows, ["passage", "part"])
+            .select(F.xxhash64("passage", "start").alias("segment"), "item", "width", "windows",
+                    F.slice("all_words", F.col("start") + 1,
                             F.col("width") + SEGMENT_WINDOWS - 1).alias("words")))
 
 
@@ -68,7 +82,7 @@ def corpus_terms(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def with_anchors(parts: DataFrame, terms: DataFrame) -> DataFrame:
-    """``parts`` with ``pairs``: per window, the positions of its two rarest terms."""
+    """``parts`` with ``pairs``: per window, its start and where its two rarest terms stand."""
     spelled = parts.select("segment", F.posexplode("words").alias("pos", "w")).select(
         "segment", "pos", F.xxhash64("w").alias("term"))
     in_benchmark = bit_filter(spelled, "term")
@@ -79,22 +93,21 @@ def with_anchors(parts: DataFrame, terms: DataFrame) -> DataFrame:
 
     def rarest(start: Column) -> Column:
         window = F.sort_array(F.transform(
-            F.slice("terms", start, F.col("width")),
+            F.slice("terms", start + 1, F.col("width")),
             lambda t: F.struct(t["n"].alias("n"), t["pos"].alias("pos"))))
-        return F.struct(window[0]["pos"].alias("a"),
+        return F.struct(start.alias("start"), window[0]["pos"].alias("a"),
                         F.coalesce(F.get(window, F.lit(1))["pos"], window[0]["pos"]).alias("b"))
 
-    windows = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
     return (parts.join(ranked, "segment")
-            .select("segment", "item", "width", "words",
-                    F.transform(windows, rarest).alias("pairs")))
+            .select("segment", "item", "width", "words", "windows",
+                    F.transform("windows", rarest).alias("pairs")))
 
 
 def find_alignments(parts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where a passage may stand in a document: ``key``, ``segment``, ``shift``, ``starts``.
+    """Where a passage may stand in a document: ``key``, the segment, and its ``places``.
 
-    ``starts`` are the windows of the segment whose two anchors both stand in
-    the document when the segment is laid over it ``shift`` words in.
+    A place has the ``starts`` of the windows whose two anchors both stand in the
+    document when the segment is laid over it ``shift`` words in.
     """
     anchors = save_table(
         parts.select("segment", "words", F.explode(F.array_distinct(F.flatten(F.transform(
@@ -105,13 +118,19 @@ def find_alignments(parts: DataFrame, terms: DataFrame) -> DataFrame:
     found = (terms.filter(is_anchor(F.col("term"))).join(anchors, "term")
              .groupBy("key", "segment", (F.col("pos") - F.col("offset")).alias("shift"))
              .agg(F.collect_set("offset").alias("offsets")))
-    both = F.filter(
-        F.transform("pairs", lambda p, i: F.when(
-            F.array_contains("offsets", p["a"]) & F.array_contains("offsets", p["b"]), i)),
-        lambda i: i.isNotNull())
-    return (found.join(parts, "segment").withColumn("starts", both)
-            .filter(F.size("starts") > 0)
-            .select("key", "item", "width", "words", "shift", "starts"))
+    both = F.transform(
+        F.filter("pairs", lambda p: F.array_contains("offsets", p["a"])
+                 & F.array_contains("offsets", p["b"])), lambda p: p["start"])
+    return places_by_segment(found.join(parts.select("segment", "pairs"), "segment")
+                             .withColumn("starts", both), parts)
+
+
+def places_by_segment(found: DataFrame, parts: DataFrame) -> DataFrame:
+    """``found`` (``key, segment, shift, starts``) with one row per document and segment."""
+    return (found.filter(F.size("starts") > 0).groupBy("key", "segment")
+            .agg(F.collect_list(F.struct("shift", "starts")).alias("places"))
+            .join(parts.select("segment", "item", "width", "words"), "segment")
+            .select("key", "item", "width", "words", "places"))
 
 
 def word_runs(texts: DataFrame, *keep: str) -> DataFrame:
@@ -132,7 +151,9 @@ def slack(width: Column) -> Column:
 
 def find_near_alignments(parts: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Like ``find_alignments``, for windows with two runs of words close to their places."""
-    known = save_table(word_runs(parts, "segment", "width").withColumnRenamed("pos", "offset"))
+    in_window = F.exists("windows", lambda s: F.col("pos").between(s, s + F.col("width") - 3))
+    known = save_table(word_runs(parts, "segment", "width", "windows").filter(in_window)
+                       .drop("windows").withColumnRenamed("pos", "offset"))
     is_known = bit_filter(known, "run")
     words = docs.select(row_key(doc_id, text).alias("key"),
                         split_words(text_or_empty(text), GAP_ANY_CASE).alias("words"))
@@ -143,18 +164,17 @@ def find_near_alignments(parts: DataFrame, docs: DataFrame, doc_id: str, text: s
              .groupBy("key", "segment", "shift").agg(F.collect_set("offset").alias("offsets"))
              .filter(F.size("offsets") > 1))
     starts = F.filter(
-        F.sequence(F.lit(0), F.size("words") - F.col("width")),
+        "windows",
         lambda s: F.size(F.filter("offsets", lambda o: (o >= s) & (o <= s + F.col("width") - 3))) > 1)
-    return (found.join(parts, "segment").withColumn("starts", starts)
-            .filter(F.size("starts") > 0)
-            .select("key", "item", "width", "words", "shift", "starts"))
+    return places_by_segment(found.join(parts.select("segment", "width", "windows"), "segment")
+                             .withColumn("starts", starts), parts)
 
 
 def near_items(doc_words: Column, alignments: Column) -> Column:
     """The items of which a window has nearly all words close to their places."""
-    def stands(a: Column, start: Column) -> Column:
+    def stands(a: Column, shift: Column, start: Column) -> Column:
         def close(word: Column, i: Column) -> Column:
-            place = a["shift"] + start + i
+            place = shift + start + i
             first = F.greatest(place - slack(a["width"]), F.lit(0))
             end = F.greatest(place + slack(a["width"]) + 1, first)
             return F.array_contains(F.slice(doc_words, first + 1, end - first), word)
@@ -162,26 +182,30 @@ def near_items(doc_words: Column, alignments: Column) -> Column:
         window = F.slice(a["words"], start + 1, a["width"])
         return F.size(F.filter(window, close)) >= a["width"] - slack(a["width"])
 
-    near = F.filter(alignments, lambda a: F.exists(a["starts"], lambda s: stands(a, s)))
+    near = F.filter(alignments, lambda a: F.exists(a["places"], lambda p: F.exists(
+        p["starts"], lambda s: stands(a, p["shift"], s))))
     return F.array_sort(F.array_distinct(F.transform(near, lambda a: a["item"])))
 
 
 def matched_windows(doc_words: Column, alignments: Column) -> Column:
     """The alignments as (item, width, hits): document positions where whole windows are equal."""
     def verify(a: Column) -> Column:
-        same = F.filter(a["starts"], lambda s: (a["shift"] + s >= 0) & (
-            F.slice(doc_words, F.greatest(a["shift"] + s, F.lit(0)) + 1, a["width"])
-            == F.slice(a["words"], s + 1, a["width"])))
+        def hits(p: Column) -> Column:
+            same = F.filter(p["starts"], lambda s: (p["shift"] + s >= 0) & (
+                F.slice(doc_words, F.greatest(p["shift"] + s, F.lit(0)) + 1, a["width"])
+                == F.slice(a["words"], s + 1, a["width"])))
+            return F.transform(same, lambda s: p["shift"] + s)
+
         return F.struct(a["item"].alias("item"), a["width"].alias("width"),
-                        F.transform(same, lambda s: a["shift"] + s).alias("hits"))
+                        F.flatten(F.transform(a["places"], hits)).alias("hits"))
 
     return F.filter(F.transform(alignments, verify), lambda m: F.size(m["hits"]) > 0)
 
 
 def covered_words(matches: Column) -> Column:
     """How many word positions lie inside any matched window."""
-    spans = F.array_sort(F.array_distinct(F.flatten(F.transform(matches, lambda m: F.transform(
-        m["hits"], lambda h: F.struct(h.alias("start"), (h + m["width"]).alias("end")))))))
+    spans = F.sort_array(F.flatten(F.transform(matches, lambda m: F.transform(
+        m["hits"], lambda h: F.struct(h.alias("start"), (h + m["width"]).alias("end"))))))
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
     return F.aggregate(spans, start, lambda acc, s: F.struct(
         (acc["n"] + F.greatest(s["end"] - F.greatest(s["start"], acc["end"]), F.lit(0))).alias("n"),
@@ -193,7 +217,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
                        item_text: str = "text", width: int = WINDOW) -> DataFrame:
     """``docs`` with a column ``overlap`` that tells which benchmark texts a document holds.
 
-    Its fields are ``n_words``, ``n_hit``, ``items``, ``matches`` and ``near_items``.
+    Its fields are ``n_words``, ``n_hit``, ``items``, ``matches`` and ``near_items``; a
+    column of that name in ``docs`` is replaced.
 
     A benchmark text counts by its windows of ``width`` words, or as one window
     if it is shorter; one without words never matches.  ``n_hit`` counts the
@@ -203,9 +228,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     changes: in a window of ten words, two may be missing and the others up to
     two places off.  A null or empty document has no words and no match.
     """
+    docs = docs.drop("overlap")
     terms = corpus_terms(docs, doc_id, text)
     parts = save_table(with_anchors(segments(benchmark, item_id, item_text, width), terms))
-    alignment = F.struct("item", "width", "words", "shift", "starts")
+    alignment = F.struct("item", "width", "words", "places")
     per_doc = save_table(
         find_alignments(parts, terms).withColumn("near", F.lit(False))
         .unionByName(find_near_alignments(parts, docs, doc_id, text).withColumn("near", F.lit(True)))
@@ -219,7 +245,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     no_items = F.array().cast("array<string>")
 
     def rows(part: DataFrame) -> DataFrame:
-        return part.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+        return part.select(F.struct("*").alias("doc"), key.alias("key"))
 
     def of_doc(column: Column) -> Column:
         return let(split_words(F.coalesce(column, F.lit("")), GAP_ANY_CASE), lambda w: F.struct(
@@ -231,7 +257,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
                     no_items).alias("near_items")))).alias("of")))
 
     touched = (rows(docs.filter(has_alignment(key))).join(per_doc, "key", "left")
-               .withColumn("found", of_doc(F.col("doc")[text])))
+               .withColumn("found", of_doc(F.col(f"doc.{text}"))))
     found = touched.select("doc.*", F.struct(
         "found.n_words", covered_words(F.col("found.of.matches")).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.col("found.of.matches.item"))).alias("items"),
@@ -242,11 +268,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     return found.unionByName(clean)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
+                        text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no window of any benchmark text, changed a little or not."""
-    found = find_contamination(docs, benchmark, **options)
-    return found.filter((F.col("overlap.n_hit") == 0) & (F.size("overlap.near_items") == 0)).select(
-        *docs.columns)
+    found = find_contamination(sealed(docs), benchmark, doc_id=inside(doc_id), text=inside(text),
+                               **options)
+    return found.filter((F.col("overlap.n_hit") == 0)
+                        & (F.size("overlap.near_items") == 0)).select("document.*")
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:

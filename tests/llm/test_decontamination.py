@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,16 @@ def test_passages_with_small_changes_are_near_matches(spark):
     assert all(not found[i]["near_items"] for i in range(4, 9))
     kept = remove_contaminated(docs, bench).collect()
     assert sorted(r["doc_id"] for r in kept) == [5, 6, 7, 8]
+
+
+def test_repetitive_texts_take_time_in_proportion_to_their_length(spark):
+    texts = ["same " * 100_000, "a b " * 50_000, "same " * 9 + "x " + "same " * 9, prose(1, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "same " * 60), (2, "a b " * 200), (3, "the"), (4, "a")],
+                                  "item_id long, text string")
+    started = time.monotonic()
+    found = {r["doc_id"]: r["overlap"] for r in find_contamination(docs, bench).collect()}
+    assert time.monotonic() - started < 90
+    assert [found[i]["n_hit"] for i in range(4)] == [100_000, 100_000, 0, 0]
+    assert [found[i]["items"] for i in range(4)] == [["1"], ["2", "4"], [], []]
+    assert found[2]["near_items"] == ["1"]
