@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by budgets of words.
 
-Every document draws a random key from its id.  Within a source, documents are
+Every document draws a random key from its id and text.  Within a source, documents are
 taken in the order of these keys until the source's budget is used up; a budget
 above the size of the source takes whole passes over it first.  The order is
 never laid out as one sorted list: the key range of a source is cut into 4096
@@ -15,7 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from .common import WORD, checkpointed, read_table, save_table, text_or_empty
+from .common import (WORD, checkpointed, inside, read_table, save_table, sealed,
+                     text_or_empty)
 
 PIECE_BITS = 12
 MAX_PASSES = 3
@@ -53,18 +54,19 @@ def source_targets(totals: DataFrame, weigh: Callable[[DataFrame], DataFrame] =
     return leveled.select("source", "source_size", "weight", target.alias("target"))
 
 
-def draw(doc_id: Column, seed: int) -> Column:
-    """The random key of a document: a hash of its id, the same in every run."""
-    return F.xxhash64(F.lit(seed), doc_id)
+def draw(doc_id: str, text: str, seed: int) -> Column:
+    """The random key of a document: a hash of its id and text, the same in every run."""
+    return F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
 
 
 def mixing_plan(sized: DataFrame, weigh: Callable[[DataFrame], DataFrame] = cycle_weights,
                 max_passes: int = MAX_PASSES) -> DataFrame:
     """One row per source: how many whole passes to take, and where the last one ends.
 
-    ``sized`` has ``source``, ``size`` and ``draw``.  Documents with a draw
-    below ``cut`` are taken once more; a null ``cut`` takes all.  The document
-    on which the budget ends is taken if at least half of it fits.
+    ``sized`` has ``source``, ``size``, ``draw`` and ``row``, a number that orders rows of
+    equal id and text.  Documents whose draw and row are below ``cut`` are taken once
+    more; a null ``cut`` takes all.  The document on which the budget ends is taken if at
+    least half of it fits.
     """
     piece = F.shiftright("draw", 64 - PIECE_BITS).alias("piece")
     pieces = checkpointed(sized.groupBy("source", piece).agg(F.sum("size").alias("piece_size")))
@@ -85,27 +87,28 @@ def mixing_plan(sized: DataFrame, weigh: Callable[[DataFrame], DataFrame] = cycl
                 .alias("last"))
             .select("source", "last.*"))
     last = save_table(last)
-    in_piece = Window.partitionBy("p.source", "p.piece").orderBy("draw").rangeBetween(
+    in_piece = Window.partitionBy("p.source", "p.piece").orderBy("draw", "row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     middle = F.col("before") + F.sum("size").over(in_piece) - F.col("size") / 2
     cuts = (sized.withColumn("piece", piece).alias("p")
             .join(last.alias("t"), same_source & (F.col("p.piece") == F.col("t.piece")))
-            .select("p.source", "p.piece", "draw", (middle > F.col("rest")).alias("out"))
-            .groupBy("source", "piece").agg(F.min(F.when(F.col("out"), F.col("draw"))).alias("cut"))
+            .select("p.source", "p.piece", F.struct("draw", "row").alias("at"), (middle > F.col("rest")).alias("out"))
+            .groupBy("source", "piece").agg(F.min(F.when(F.col("out"), F.col("at"))).alias("cut"))
             # Nothing left out of this piece: the next piece is the first one out.
             .select("source", F.coalesce("cut", F.when(
                 F.col("piece") < (1 << (PIECE_BITS - 1)) - 1,
-                F.shiftleft(F.col("piece") + 1, 64 - PIECE_BITS))).alias("cut")))
+                F.struct(F.shiftleft(F.col("piece") + 1, 64 - PIECE_BITS).alias("draw"),
+                         F.lit(0).cast("long").alias("row")))).alias("cut")))
     return save_table(targets.alias("p").join(cuts.alias("t"), same_source, "left").select(
         "p.source", "source_size", "weight", "target", "passes", "cut"))
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, source: str, doc_draw: Column) -> DataFrame:
+def with_copies(docs: DataFrame, plan: DataFrame, source: str) -> DataFrame:
     """``docs`` joined to their source's plan, as column ``mix`` with the field ``copies``."""
     plan = plan.select(F.struct(*plan.columns).alias("mix"))
-    joined = docs.join(plan, docs[source].eqNullSafe(F.col("mix.source")))
+    joined = docs.join(plan, F.col(source).eqNullSafe(F.col("mix.source")))
     copies = (F.col("mix.passes")
-              + F.coalesce(doc_draw < F.col("mix.cut"), F.lit(True)).cast("int"))
+              + F.coalesce(F.struct("draw", "row") < F.col("mix.cut"), F.lit(True)).cast("int"))
     return joined.withColumn("mix", F.col("mix").withField("copies", copies))
 
 
@@ -115,17 +118,17 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source
     """The mixed corpus: each document as many times as the mix takes it.
 
     The columns are those of ``docs``.  A null source is a source of its own; a
-    null or empty text has size 0.  Rows that share an id share their draw, so
-    the mix takes either all or none of them in the last pass.
+    null or empty text has size 0.  Ids may be null or repeated: such rows draw by
+    their text, and rows equal in both are taken one by one.
     """
-    sized = checkpointed(docs.select(
-        F.col(source).alias("source"), word_count(text).alias("size"),
-        draw(F.col(doc_id), seed).alias("draw")))
-    plan = mixing_plan(sized, weigh)
-    mixed = with_copies(docs, plan, source, draw(docs[doc_id], seed))
-    return (mixed.filter(F.col("mix.copies") > 0)
-            .withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    rows = save_table(sealed(docs).withColumns({
+        "size": word_count(inside(text)), "draw": draw(inside(doc_id), inside(text), seed),
+        "row": F.monotonically_increasing_id()}))
+    plan = mixing_plan(rows.select(F.col(inside(source)).alias("source"), "size", "draw", "row"),
+                       weigh)
+    return (with_copies(rows, plan, inside(source)).filter(F.col("mix.copies") > 0)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
+            .select("document.*"))
 
 
 def word_count(text: str = "text") -> Column:
@@ -136,8 +139,9 @@ def document_mix(spark: SparkSession, base: str, seed: int = 17) -> DataFrame:
     """For every document, its source's size and target, and the words the mix takes of it."""
     docs = read_table(spark, base, "documents")
     sized = checkpointed(docs.select(
-        "doc_id", "source", word_count().alias("size"), draw(F.col("doc_id"), seed).alias("draw")))
-    mixed = with_copies(sized, mixing_plan(sized), "source", sized["draw"])
+        "doc_id", "source", word_count().alias("size"), draw("doc_id", "text", seed).alias("draw"),
+        F.monotonically_increasing_id().alias("row")))
+    mixed = with_copies(sized, mixing_plan(sized), "source")
     return mixed.select("doc_id", "size", "mix.source_size", "mix.target",
                         (F.col("size") * F.col("mix.copies")).alias("taken"),
-                        "source", "mix.weight")
+                        sized["source"], "mix.weight")

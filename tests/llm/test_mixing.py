@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphweave.llm.mixing import (draw, mix_documents, mixing_plan, source_targets, with_copies,
@@ -30,15 +31,18 @@ def test_targets_match_repeated_sharing(spark):
         assert all(abs(got[s] - want[s]) < 1e-6 for s in want), (got, want)
 
 
-def test_words_taken_come_near_the_targets(spark):
+@pytest.mark.parametrize("ids", ["unique", "null", "one id and one text"])
+def test_words_taken_come_near_the_targets(spark, ids):
     docs = spark.range(3000).select(
-        F.col("id").alias("doc_id"),
+        F.when(F.lit(ids == "unique"), F.col("id")).alias("doc_id"),
         F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 7 > 0, F.concat(
             F.lit("s"), (F.col("id") % 5).cast("string"))).alias("source"),
-        F.expr("repeat('w ', cast(id % 37 as int))").alias("text"))
+        F.expr("repeat('w ', 18)" if ids.startswith("one") else
+               "repeat('w ', cast(id % 37 as int)) || if(id % 37 = 0, '', string(id))").alias("text"),
+        F.col("id").alias("row"))
     sized = docs.select("doc_id", "source", word_count().alias("size"),
-                        draw(F.col("doc_id"), 1).alias("draw"))
-    rows = with_copies(sized, mixing_plan(sized), "source", sized["draw"]).collect()
+                        draw("doc_id", "text", 1).alias("draw"), "row")
+    rows = with_copies(sized, mixing_plan(sized), "source").collect()
     assert len(rows) == 3000
     taken, target = defaultdict(int), {}
     for r in rows:
@@ -46,7 +50,7 @@ def test_words_taken_come_near_the_targets(spark):
         taken[r["source"]] += r["size"] * r["mix"]["copies"]
         target[r["source"]] = r["mix"]["target"]
     for s, t in target.items():
-        assert abs(taken[s] - t) <= 18, (s, taken[s], t)
+        assert abs(taken[s] - t) <= 19, (s, taken[s], t)
 
 
 def test_mixed_rows_keep_their_columns_and_reruns_agree(odd_docs):
