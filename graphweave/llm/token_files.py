@@ -24,6 +24,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,7 @@ SKIPPABLE = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
 CACHED_PIECES = 700_000
 ROWS_PER_FILE = 50_000
+BYTES_PER_FILE = 256 << 20
 NULL_ID = -(1 << 63)  # stands for a null document id
 
 class Encoder:
@@ -163,11 +165,18 @@ class TokenFileReader:
         return list(range(lo, hi))
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark resolves it: one without a scheme is on the default file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(hadoop.Path(path).makeQualified(default, hadoop.Path("/")).toUri())
+
+
 def open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """File system and path of a folder given as a URI or a plain path."""
-    if re.match(r"\w+:/", uri):
-        return arrow_fs.FileSystem.from_uri(uri)
-    return arrow_fs.LocalFileSystem(), uri
+    """File system and path of a folder given by its full URI."""
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), unquote(re.sub("^file:/*", "/", uri))
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None = None,
@@ -179,12 +188,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     ``start``, the number of tokens in all files before.  Each document ends
     with ``end_id``.  A null text is an empty document; null ids come first;
     rows that share an id stand next to each other.  A file holds about
-    ``rows_per_file`` documents: large files repeat fewer words, and each
-    distinct word of a file is encoded once.
+    ``rows_per_file`` documents, fewer if their texts are long: large files repeat fewer
+    words, and each distinct word of a file is encoded once.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    folder = folder or f"{work_root(docs.sparkSession)}/tokens/{uuid.uuid4().hex}"
+    folder = shared_uri(docs.sparkSession,
+                        folder or f"{work_root(docs.sparkSession)}/tokens/{uuid.uuid4().hex}")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, writer = Encoder(tokenizer_json), None
@@ -207,7 +217,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
 
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_ID)).alias("doc_id")
     rows = docs.select(key, text_or_empty(text).alias("text"))
-    n_files = max(math.ceil(docs.count() / rows_per_file),
+    n_rows, n_bytes = rows.agg(F.count(F.lit(1)), F.coalesce(
+        F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_files = max(math.ceil(n_rows / rows_per_file), math.ceil(n_bytes / BYTES_PER_FILE),
                   docs.sparkSession.sparkContext.defaultParallelism)
     files = save_table(rows.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id").mapInPandas(
         write, "folder string, file string, first_id long, last_id long, n_docs long, n_tokens long"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from conftest_llm import texts_of
+from graphweave.llm import token_files
 from graphweave.llm.token_files import (Encoder, TokenFileReader, TokenFileWriter, open_folder,
                                         read_token_files, write_token_files)
 
@@ -74,3 +75,22 @@ def test_damage_is_noticed_and_other_tools_can_read():
     bad[10] ^= 0x20
     with pytest.raises((ValueError, zstandard.ZstdError)):
         TokenFileReader(io.BytesIO(bytes(bad)), len(bad)).document(0)
+
+
+def test_plain_paths_are_on_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.defaultFS", "hdfs://names:8020")
+        assert token_files.shared_uri(spark, "/shared/a") == "hdfs://names:8020/shared/a"
+        assert token_files.shared_uri(spark, "s3a://bucket/a") == "s3a://bucket/a"
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert token_files.open_folder(token_files.shared_uri(spark, "/tmp/a b"))[1] == "/tmp/a b"
+
+
+def test_long_texts_are_spread_over_more_files(spark, path, monkeypatch):
+    monkeypatch.setattr(token_files, "BYTES_PER_FILE", 10_000)
+    docs = spark.createDataFrame([(i, "long text " * 500) for i in range(40)],
+                                 "doc_id long, text string")
+    assert token_files.write_token_files(docs, path).count() >= 15
