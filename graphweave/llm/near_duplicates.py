@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators.components import connected_components
-from .common import read_table, save_table, text_or_empty
+from .common import inside, read_table, save_table, sealed, text_or_empty
 from .golay import error_table, nearest, with_parity
 
 SHINGLE = 4
@@ -212,6 +212,7 @@ def grouped_rows(docs: DataFrame, doc_id: str, text: str, shingle: int,
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of ``docs`` for each group: the one with the smallest id, null ids last."""
+    docs, doc_id, text = sealed(docs), inside(doc_id), inside(text)
     rows = grouped_rows(docs, doc_id, text, shingle, max_bits)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     stay = save_table(rows.groupBy("group").agg(F.min(order).alias("first"))
@@ -220,13 +221,14 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                           .join(stay, F.col("key") == F.col("_key"), "left_semi").select("key"))
     key = row_key(doc_id, text)
     if repeated.isEmpty():
-        return docs.join(stay, key == F.col("_key"), "left_semi")
+        return docs.join(stay, key == F.col("_key"), "left_semi").select("document.*")
     # Rows equal in id and text share a key; one of them stays.
     once = stay.join(repeated, F.col("_key") == F.col("key"), "left_anti")
     one_of_many = (docs.withColumn("_row_key", key)
                    .join(repeated, F.col("_row_key") == F.col("key"), "left_semi")
                    .dropDuplicates(["_row_key"]).drop("_row_key"))
-    return docs.join(once, key == F.col("_key"), "left_semi").unionByName(one_of_many)
+    return docs.join(once, key == F.col("_key"), "left_semi").unionByName(
+        one_of_many).select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import shuffle_partitions
-from .common import bit_filter, read_table, save_table, text_or_empty
+from .common import bit_filter, inside, read_table, save_table, sealed, text_or_empty
 
 WINDOW = 20
 BLOCK = WINDOW // 2
@@ -208,7 +208,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    digest: Callable[[str], str] | None = None) -> DataFrame:
     """``docs`` with ``kept``: ``n_words``, ``n_removed`` and the ``text`` that stays.
 
-    With ``digest``, its value for the remaining text is returned instead.
+    With ``digest``, its value for the remaining text is returned instead.  A column
+    ``kept`` in ``docs`` is replaced.
     """
     @F.pandas_udf("n_words long, n_removed long, text string")
     def of(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -216,8 +217,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pd.DataFrame([(n, r, digest(t) if digest else t) for n, r, t in rows],
                             columns=["n_words", "n_removed", "text"])
 
-    return with_repeats(docs, doc_id, text).withColumn(
-        "kept", of(text_or_empty(text), F.col("repeats"))).drop("repeats")
+    found = with_repeats(sealed(docs.drop("kept")), inside(doc_id), inside(text))
+    return found.select("document.*", of(text_or_empty(inside(text)), F.col("repeats")).alias("kept"))
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:

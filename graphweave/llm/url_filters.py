@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .common import save_table
+from .common import inside, save_table, sealed
 
 
 def without_scheme(url: Column) -> Column:
@@ -63,8 +63,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url: str = "url",
             .filter((F.col("since") <= F.col("_at"))
                     & (F.col("until").isNull() | (F.col("_at") < F.col("until"))))
             .groupBy("_url", "_at").agg(F.array_sort(F.collect_set("list")).alias("_lists")))
-    joined = captures.join(hits, (captures[url] == hits["_url"])
-                           & (captures[fetched_at] == hits["_at"]), "left")
+    joined = sealed(captures).join(hits, (F.col(inside(url)) == F.col("_url"))
+                                   & (F.col(inside(fetched_at)) == F.col("_at")), "left")
     lists = F.coalesce(F.col("_lists"), F.array().cast("array<string>"))
-    return (joined.withColumn("lists", lists).withColumn("blocked", F.size("lists") > 0)
-            .drop("_url", "_at", "_lists"))
+    kept = [F.col(inside(c)).alias(c) for c in captures.columns if c not in ("lists", "blocked")]
+    return joined.select(*kept, lists.alias("lists"), (F.size(lists) > 0).alias("blocked"))
