@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -186,3 +187,30 @@ class RoundStore:
     def read_meta(self) -> dict | None:
         text = read_text(self.spark, f"{self.root}/meta.json")
         return json.loads(text) if text else None
+
+
+class ScratchTables:
+    """Tables of one run of a job, in a new folder; reading them back cuts the lineage."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+        self.tables: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        return self.save_counting(df)[0]
+
+    def save_counting(self, df: DataFrame, condition: Column | None = None
+                      ) -> tuple[DataFrame, int]:
+        """The stored table, and how many of its rows meet ``condition`` (by default all)."""
+        seen = Observation()
+        counted = F.count(F.lit(1)) if condition is None else F.count_if(condition)
+        path = f"{self.root}/{len(self.tables)}"
+        table = write_table(df.observe(seen, counted.alias("n")), path)
+        self.tables.append((table, path))
+        return table, seen.get["n"]
+
+    def drop(self, *done: DataFrame) -> None:
+        """Delete tables of this run that nothing reads any more."""
+        for path in [p for t, p in self.tables if any(t is d for d in done)]:
+            delete_path(self.spark, path)
