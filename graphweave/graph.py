@@ -118,6 +118,22 @@ class Graph:
         """Replace or add edge attributes; the structure is unchanged."""
         return Graph(self.vertices, self.edges.withColumns(exprs))
 
+    def contract(self, by: str) -> "Graph":
+        """Merge all vertices with an equal value in the column ``by`` into one.
+
+        The new vertices have that value as ``id`` and the number merged as ``size``; the
+        new edges have the number of old ones as ``edges``, with those inside a vertex as
+        its loop.  Vertices with a null value vanish, with all their edges.
+        """
+        named = self.vertices.filter(F.col(by).isNotNull()).select("id", F.col(by).alias("to"))
+        merged = (self.edges.select("src", "dst")
+                  .join(named.select(F.col("id").alias("src"), F.col("to").alias("new_src")), "src")
+                  .join(named.select(F.col("id").alias("dst"), F.col("to").alias("new_dst")), "dst")
+                  .groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+                  .agg(F.count(F.lit(1)).alias("edges")))
+        return Graph(named.groupBy(F.col("to").alias("id")).agg(F.count(F.lit(1)).alias("size")),
+                     merged)
+
     def outer_join_vertices(self, other: DataFrame, on: str = "id",
                             defaults: dict | None = None) -> "Graph":
         """Left join a per-vertex table onto the vertices, keeping the edges.

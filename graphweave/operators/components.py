@@ -67,3 +67,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     for name in [f"edges-{rounds}", *(f"to-{r}" for r in range(rounds))]:
         delete_path(spark, f"{root}/{name}")
     return result
+
+
+def components_within(edges: DataFrame, label: str, src: str = "src", dst: str = "dst"
+                      ) -> DataFrame:
+    """Connected components of many graphs in one run: ``label, id, component``.
+
+    Every value of ``label`` is a graph of its own, and a vertex is one in each of them.
+    Rows with a null label or end are left out.
+    """
+    def vertex(end: str):
+        return F.struct(F.col(label).alias("label"), F.col(end).alias("id"))
+
+    keyed = edges.dropna(subset=[label, src, dst]).select(vertex(src).alias("a"),
+                                                          vertex(dst).alias("b"))
+    return connected_components(keyed, "a", "b").select(
+        F.col("id.label").alias(label), "id.id", F.col("component.id").alias("component"))

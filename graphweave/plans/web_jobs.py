@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..graph import Graph
 from ..operators.degrees import in_out_degrees, ranked_top
@@ -159,3 +159,53 @@ HITS_ALL_ONES_SQL = WEB_GRAPH_SQL + """
 SELECT v.id AS page_id, p.url, 1.0 AS hub, 1.0 AS authority
 FROM v LEFT JOIN web_pages p ON p.page_id = v.id
 """
+
+
+def site_of(url: str) -> Column:
+    """The host part of an address in lower case; null if there is none."""
+    site = F.lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
+    return F.when(site != "", site)
+
+
+def web_site_report(spark: SparkSession, base: str) -> DataFrame:
+    """The link graph seen by site: pages, internal links, and links to and from other sites.
+
+    Pages are merged into their sites.  The edges between sites, with the number of
+    links behind each, are written as a table of their own (``src, dst, edges``).
+    """
+    pages = _pages(spark, base).select(F.col("page_id").alias("id"), site_of("url").alias("site"))
+    sites = Graph(pages, link_edges(spark, base)).contract("site")
+    out = job_dir(spark, "web_site_report", {}, [table_path(base, "web_pages"),
+                                                 table_path(base, "web_links")])
+    links = write_table(sites.edges, f"{out}/site_edges")
+    inside = F.col("src") == F.col("dst")
+
+    def end(site: str, internal: Column, leaving: Column, coming: Column) -> Column:
+        return F.struct(F.col(site).alias("id"), internal.alias("internal_links"),
+                        leaving.alias("links_out"), coming.alias("links_in"),
+                        (coming > 0).cast("long").alias("linking_sites"))
+
+    n, none = F.col("edges"), F.lit(0).cast("long")
+    ends = F.array(end("src", F.when(inside, n).otherwise(none), F.when(~inside, n).otherwise(none),
+                       none),
+                   end("dst", none, none, F.when(~inside, n).otherwise(none)))
+    names = ["internal_links", "links_out", "links_in", "linking_sites"]
+    counts = links.select(F.inline(ends)).groupBy("id").agg(*[F.sum(c).alias(c) for c in names])
+    return sites.vertices.join(counts, "id", "left").select(
+        F.col("id").alias("site"), F.col("size").alias("pages"),
+        *[F.coalesce(c, none).alias(c) for c in names])
+
+
+WEB_SITE_REPORT_SQL = r"""
+WITH p AS (SELECT page_id, nullif(lower(regexp_extract(url, '^.*?://([^/?#]*)', 1, 's')), '') AS site
+           FROM web_pages),
+l AS (SELECT s.site AS a, d.site AS b FROM (SELECT DISTINCT * FROM web_links) k
+      JOIN p s ON s.page_id = k.src_page JOIN p d ON d.page_id = k.dst_page
+      WHERE s.site IS NOT NULL AND d.site IS NOT NULL)
+SELECT site, count(*) AS pages,
+       (SELECT count(*) FROM l WHERE a = site AND b = site) AS internal_links,
+       (SELECT count(*) FROM l WHERE a = site AND b <> site) AS links_out,
+       (SELECT count(*) FROM l WHERE b = site AND a <> site) AS links_in,
+       (SELECT count(DISTINCT a) FROM l WHERE b = site AND a <> site) AS linking_sites
+FROM p WHERE site IS NOT NULL GROUP BY site
+"""
