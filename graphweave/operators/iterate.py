@@ -52,34 +52,40 @@ def loop_partitions(spark: SparkSession, edge_count: int) -> int:
     return max(math.ceil(edge_count / target), floor, 1)
 
 
-def hot_ends(edges: DataFrame, by: str, partitions: int,
+def edge_counts(edges: DataFrame, by: str) -> tuple[DataFrame, int]:
+    """Edges at each id in ``by`` (``edge_count``), cached, and their total: one pass over them."""
+    counts = edges.groupBy(by).agg(F.count(F.lit(1)).alias("edge_count")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    return counts, counts.agg(F.sum("edge_count")).first()[0] or 0
+
+
+def hot_ends(counts: DataFrame, by: str, total: int, partitions: int,
              min_hot_edges: int | None = None) -> tuple[DataFrame, int]:
     """Ids in ``by`` with more edges than an average partition, and how many there are.
 
     There are at most ``partitions`` of them, which bounds their broadcast.
     """
     if min_hot_edges is None:
-        min_hot_edges = int(edges.sparkSession.conf.get(HOT_EDGES_CONF, "10000"))
-    counts = edges.groupBy(by).agg(F.count(F.lit(1)).alias("_c")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    total = counts.agg(F.sum("_c")).first()[0] or 0
+        min_hot_edges = int(counts.sparkSession.conf.get(HOT_EDGES_CONF, "10000"))
     threshold = max(math.ceil(total / partitions), min_hot_edges)
-    hot = counts.filter(F.col("_c") > threshold).select(by).persist(StorageLevel.MEMORY_AND_DISK)
-    n = hot.count()
-    counts.unpersist()
-    return hot, n
+    hot = counts.filter(F.col("edge_count") > threshold).select(by).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    return hot, hot.count()
 
 
 class PartitionedEdges:
-    """Edges cached and partitioned by ``by`` (``src`` or ``dst``), hot ends split off."""
+    """Edges cached and partitioned by ``by`` (``src`` or ``dst``), hot ends split off.
+
+    ``counts`` has the number of edges at each end, from the one pass that sizes the loop.
+    """
 
     def __init__(self, edges: DataFrame, by: str = "src", num_partitions: int | None = None,
                  min_hot_edges: int | None = None):
-        spark = edges.sparkSession
         self.by = by
-        self.n = num_partitions or loop_partitions(spark, edges.count())
         # Counted map-side, before any edge is moved.
-        self.hot, self.n_hot = hot_ends(edges, by, self.n, min_hot_edges)
+        self.counts, total = edge_counts(edges, by)
+        self.n = num_partitions or loop_partitions(edges.sparkSession, total)
+        self.hot, self.n_hot = hot_ends(self.counts, by, total, self.n, min_hot_edges)
         self.spread = None
         if self.n_hot:
             spread = edges.join(F.broadcast(self.hot), by, "left_semi")
@@ -108,6 +114,7 @@ class PartitionedEdges:
     def release(self) -> None:
         self.normal.unpersist()
         self.hot.unpersist()
+        self.counts.unpersist()
         if self.spread is not None:
             self.spread.unpersist()
 

@@ -10,7 +10,7 @@ count separately and rank reaching a sink is lost.  Three forms:
 * ``pagerank_converged``: the delta form.  Every vertex starts with
   ``rank = delta = p``; each round only vertices whose delta exceeds ``tol``
   send, receivers take ``delta = (1 - p) * sum`` and add it to their rank.
-  Only the frontier moves, so late rounds are cheap.
+  Only the frontier sends, and rank and delta are the state of a round.
 * ``hits``: hub and authority scores (Kleinberg), both vectors scaled to unit
   Euclidean norm each round.
 
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructType
 
 from ..session import work_root
 from .degrees import out_degrees
@@ -41,12 +40,11 @@ def transition_weights(edges: DataFrame) -> DataFrame:
         .drop("out_degree")
 
 
-def _vertex_table(vertex_ids: DataFrame, edges: DataFrame, n: int) -> DataFrame:
-    """``id, out_degree`` for every vertex, partitioned by id and cached."""
-    od = out_degrees(edges)
-    v = vertex_ids.select("id").join(od, "id", "left").select(
-        "id", F.coalesce("out_degree", F.lit(0)).alias("out_degree"))
-    return v.repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+def _with_out_degree(vertex_ids: DataFrame, by_src: PartitionedEdges) -> DataFrame:
+    """``id, out_degree`` for every vertex, from the counts of the partitioned edges."""
+    counts = by_src.counts.select(F.col("src").alias("id"), "edge_count")
+    return vertex_ids.select("id").join(counts, "id", "left").select(
+        "id", F.coalesce("edge_count", F.lit(0)).alias("out_degree"))
 
 
 def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
@@ -70,7 +68,8 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
     if r0 < num_iter:
         with loop_settings(spark) as loop, PartitionedEdges(e, "src") as pe:
             loop.follow(pe)
-            v = _vertex_table(vertex_ids, e, pe.n)
+            v = _with_out_degree(vertex_ids, pe).repartition(pe.n, "id").persist(
+                StorageLevel.MEMORY_AND_DISK)
             if r0 == 0:
                 state = v.select("id", "out_degree", F.lit(float(start)).alias("rank"))
             else:
@@ -100,57 +99,44 @@ def pagerank_converged(vertex_ids: DataFrame, edges: DataFrame, tol: float,
     """Delta PageRank until no vertex has a delta above ``tol``.
 
     Returns ``(ranks, rounds)`` where ``ranks`` is ``id, rank`` over every
-    vertex.  Each round saves only the receivers' deltas; the rank is
-    ``reset_prob`` plus the sum of a vertex's deltas over all rounds.  How
-    many receivers still exceed ``tol`` is observed while a round is written,
-    so the stopping test costs no extra job.
+    vertex.  Each round saves the rank and the last delta of every vertex, and only the
+    newest two rounds are kept.  How many deltas still exceed ``tol`` is observed while
+    a round is written, so the stopping test costs no extra job.
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst")
-    params = {"tol": tol, "reset": reset_prob}
-    rounds = Rounds(spark, job, params, [vertex_ids, e], keep=None)
-    meta = rounds.meta() or {}
-    if meta.get("done") and rounds.has_result():
-        return rounds.load(0, "result"), meta["rounds"]
+    rounds = Rounds(spark, job, {"tol": tol, "reset": reset_prob, "state": "rank and delta"},
+                    [vertex_ids, e])
+    sends = F.coalesce((F.col("delta") > tol) & (F.col("out_degree") > 0), F.lit(False))
+    waiting = [F.count_if(F.col("delta") > tol).alias("active")]
+    r = rounds.latest()
+    if r is not None:
+        state = rounds.load(r)
+        active = state.filter(F.col("delta") > tol).limit(1).count()
+        if not active:
+            return state.select("id", "rank"), r
     with loop_settings(spark) as loop, PartitionedEdges(e, "src") as pe:
         loop.follow(pe)
-        v = _vertex_table(vertex_ids, e, pe.n)
-        r = rounds.latest("delta") or 0
-        if r == 0:
-            frontier = v.filter(F.col("out_degree") > 0).select(
-                "id", "out_degree", F.lit(float(reset_prob)).alias("delta"))
-            active = reset_prob > tol
-        else:
-            frontier = rounds.load(r, "delta").filter(F.col("delta") > tol)
-            if meta.get("rounds") == r and "active" in meta:
-                active = meta["active"] > 0
-            else:
-                active = frontier.limit(1).count() > 0
+        if r is None:
+            start = F.lit(float(reset_prob))
+            first = _with_out_degree(vertex_ids, pe).withColumns({"rank": start, "delta": start})
+            r = 0
+            state, m = rounds.save(0, first, metrics=waiting)
+            active = m["active"]
         while active:
             if r >= max_iter:
                 raise DidNotSettle(f"PageRank did not settle within {max_iter} rounds")
-            r += 1
-            share = frontier.filter(F.col("out_degree") > 0).select(
+            share = state.filter(sends).select(
                 "id", (F.col("delta") / F.col("out_degree")).alias("share"))
             got = (pe.gather(share).groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum("share").alias("s")))
-            deltas = v.join(got, "id").select(
-                "id", "out_degree", (F.lit(1.0 - reset_prob) * F.col("s")).alias("delta"))
-            saved, m = rounds.save(r, deltas, "delta",
-                                   [F.count_if(F.col("delta") > tol).alias("active")])
-            frontier = saved.filter(F.col("delta") > tol)
-            active = m["active"] > 0
-            rounds.finish(done=not active, rounds=r, active=m["active"])
-        allv = v.select("id", F.lit(0.0).alias("delta"))
-        if r:
-            schema = StructType().add("id", "long").add("out_degree", "long") \
-                .add("delta", "double")
-            allv = allv.unionByName(rounds.store.load_rounds("delta", r, schema)
-                                    .select("id", "delta"))
-        ranks = allv.groupBy("id").agg((F.lit(reset_prob) + F.sum("delta")).alias("rank"))
-        ranks = rounds.result(ranks)
-        v.unpersist()
-    return ranks, r
+                   .agg((F.lit(1.0 - reset_prob) * F.sum("share")).alias("got")))
+            delta = F.coalesce("got", F.lit(0.0))
+            r += 1
+            state, m = rounds.save(r, state.join(got, "id", "left").select(
+                "id", "out_degree", (F.col("rank") + delta).alias("rank"), delta.alias("delta")),
+                metrics=waiting)
+            active = m["active"]
+    return state.select("id", "rank"), r
 
 
 def hits(vertex_ids: DataFrame, edges: DataFrame, num_iter: int | None = 20,

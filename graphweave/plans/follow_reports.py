@@ -17,27 +17,30 @@ from ..operators import degrees as deg
 from ..operators.neighbors import neighbour_range, older_followers as older_followers_op
 from ..operators.neighbors import with_truncated_mean
 from ..sources.follow import (FollowGraph, clean_edges, current_members, edge_ends,
-                              load_follow_graph, quarantined_edges, read_follows)
+                              load_follow_graph, quarantined_edges, read_follows, read_members)
 from ..storage import job_dir, path_exists, write_table
 from .tables import table_path
 
 
-def follow_graph(spark: SparkSession, base: str, edge_columns: list[str] | None = None
-                 ) -> FollowGraph:
-    """The follow graph, with its current members stored as a table of their own.
+def stored_members(spark: SparkSession, path: str) -> DataFrame:
+    """The current members as a table of their own, written once per state of ``path``.
 
-    They are written once per state of the delivered table and read back by
-    every report.  A join to a stored table is one that adaptive execution can
-    split at an account with very many followers.
+    A join to a stored table is one that adaptive execution can split at an account
+    with very many followers.
     """
-    path = table_path(base, "members")
-    fg = load_follow_graph(spark, path, table_path(base, "follows"), edge_columns)
+    members = current_members(read_members(spark, path))
     stored = f"{job_dir(spark, 'current_members', {}, [path])}/members"
     if path_exists(spark, f"{stored}/_SUCCESS"):
-        fg.members = spark.read.schema(fg.members.schema).parquet(stored)
-    else:
-        fg.members = write_table(fg.members, stored)
-    return fg
+        return spark.read.schema(members.schema).parquet(stored)
+    return write_table(members, stored)
+
+
+def follow_graph(spark: SparkSession, base: str, edge_columns: list[str] | None = None
+                 ) -> FollowGraph:
+    """The follow graph; its current members are stored when a report first reads them."""
+    path = table_path(base, "members")
+    return load_follow_graph(spark, path, table_path(base, "follows"), edge_columns,
+                             lambda: stored_members(spark, path))
 
 
 def _edges(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:

@@ -10,7 +10,8 @@ distinct edge ids may share both ends, which are real parallel edges.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -77,13 +78,23 @@ def vertex_ids(members: DataFrame, edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-@dataclass
 class FollowGraph:
-    """The follow graph's parts, all lazy."""
+    """The follow graph's parts, all lazy.
 
-    members: DataFrame        # current version per member, keyed ``id``
-    edges: DataFrame          # clean edges, one per edge id
-    member_ids: DataFrame     # ``id`` of every members row (repeats included)
+    ``edges`` are the clean edges, one per edge id; ``member_ids`` has the ``id`` of every
+    members row, repeats included.  ``members`` has the current version of each member,
+    keyed ``id``; ``load_members`` is called when a report first asks for it.
+    """
+
+    def __init__(self, load_members: Callable[[], DataFrame], edges: DataFrame,
+                 member_ids: DataFrame):
+        self._load_members = load_members
+        self.edges = edges
+        self.member_ids = member_ids
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self._load_members()
 
     @property
     def vertex_ids(self) -> DataFrame:
@@ -93,9 +104,8 @@ class FollowGraph:
 
     def cached(self) -> "FollowGraph":
         """The same graph with the clean edges persisted, for jobs that read them often."""
-        return FollowGraph(members=self.members,
-                           edges=self.edges.persist(StorageLevel.MEMORY_AND_DISK),
-                           member_ids=self.member_ids)
+        return FollowGraph(lambda: self.members, self.edges.persist(StorageLevel.MEMORY_AND_DISK),
+                           self.member_ids)
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -106,6 +116,8 @@ class FollowGraph:
         Ends that have no member row get null attributes.
         """
         attrs = attrs if attrs is not None else ["name", "title", "age"]
+        if not attrs:
+            return Graph(self.vertex_ids, self.edges)
         vs = self.vertex_ids.join(self.members.select("id", *attrs), "id", "left")
         return Graph(vs, self.edges)
 
@@ -115,8 +127,10 @@ class FollowGraph:
 
 
 def load_follow_graph(spark: SparkSession, members_path: str, follows_path: str,
-                      edge_columns: list[str] | None = None) -> FollowGraph:
+                      edge_columns: list[str] | None = None,
+                      load_members: Callable[[], DataFrame] | None = None) -> FollowGraph:
+    """The graph of two delivered tables; ``load_members`` may give a stored current version."""
     members = read_members(spark, members_path)
     edges = clean_edges(read_follows(spark, follows_path), edge_columns)
-    return FollowGraph(members=current_members(members), edges=edges,
-                       member_ids=members.select(F.col("member_id").alias("id")))
+    return FollowGraph(load_members or (lambda: current_members(members)), edges,
+                       members.select(F.col("member_id").alias("id")))

@@ -15,7 +15,6 @@ import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from .session import work_root
 
@@ -173,14 +172,6 @@ class RoundStore:
             return out, dict(obs.get)
         return out
 
-    def load_rounds(self, name: str, upto: int, schema: StructType) -> DataFrame:
-        """Rounds 1..``upto`` of ``name`` as one scan, with the round number as ``round``."""
-        folder = f"{self.root}/{name}"
-        full = StructType(list(schema.fields)).add("round", "integer")
-        df = (self.spark.read.schema(full).option("basePath", folder)
-              .parquet(folder))
-        return df.filter((F.col("round") >= 1) & (F.col("round") <= upto))
-
     def write_meta(self, meta: dict) -> None:
         write_text(self.spark, f"{self.root}/meta.json", json.dumps(meta, sort_keys=True))
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import models
-from graphweave.plans import citation_jobs, follow_ranking, web_jobs
+from graphweave.plans import citation_jobs, follow_ranking, follow_reports, web_jobs
 from oracle import duck
 
 
@@ -150,3 +150,26 @@ def test_hits_until_stable(spark, small):
 
 def test_duckdb_available():
     assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
+
+
+def test_custom_propagation_finds_the_oldest_that_reaches_each_member(spark, small):
+    current = follow_reports.stored_members(spark, f"{small}/members.parquet")
+    ages = {r["id"]: r["age"] for r in current.select("id", "age").collect()}
+    rows = spark.read.parquet(f"{small}/follows.parquet").select("src", "dst").dropna().collect()
+    followed = {}
+    for src, dst in rows:
+        followed.setdefault(src, set()).add(dst)
+        ages.setdefault(src, None)
+        ages.setdefault(dst, None)
+    oldest = {}
+    # From the oldest down, whoever is reached first has found its greatest age.
+    for start in sorted((v for v, a in ages.items() if a is not None), key=lambda v: -ages[v]):
+        stack = [start]
+        while stack:
+            v = stack.pop()
+            if v not in oldest:
+                oldest[v] = ages[start]
+                stack += followed.get(v, ())
+    got = {r["vertex_id"]: r["oldest_reaching_age"]
+           for r in follow_ranking.custom_propagation(spark, small).collect()}
+    assert got == {v: oldest.get(v) for v in ages}

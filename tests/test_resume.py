@@ -66,12 +66,12 @@ def test_pagerank_converged_resumes(spark, graph, monkeypatch):
     ids, e = graph
     want, n = pagerank_converged(ids, e, 0.001, 0.15, job="resume_prc_ref")
     want = _ranks(want)
-    saved = stop_at(monkeypatch, "delta", 4)
+    saved = stop_at(monkeypatch, "state", 4)
     with pytest.raises(Stop):
         pagerank_converged(ids, e, 0.001, 0.15, job="resume_prc")
     saved.clear()
     got, m = pagerank_converged(ids, e, 0.001, 0.15, job="resume_prc")
-    assert min(r for name, r in saved if name == "delta") == 4
+    assert min(r for name, r in saved if name == "state") == 4
     assert m == n and _ranks(got) == want
 
 

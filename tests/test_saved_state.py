@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from graphweave.graph import Graph
 from graphweave.operators.paths import longest_path_depth
 from graphweave.operators.propagate import propagate
-from graphweave.plans import export_jobs, follow_ranking, member_jobs
+from graphweave.plans import export_jobs, follow_ranking, follow_reports, member_jobs
 from graphweave.plans.tables import table_path
 from graphweave.storage import job_dir
 from graphweave.streaming.jobs import upsert_member_stream, table_stream
@@ -129,3 +129,14 @@ def test_propagation_reaches_the_end_of_a_chain(spark):
         send=F.when(F.col("src_value") < F.col("dst_value"), F.col("src_value")),
         merge=F.min("msg"), update=F.least("value", "msg"))
     assert rounds == 61 and {r["value"] for r in out.collect()} == {0}
+
+
+@pytest.mark.parametrize("job", [follow_ranking.transition_weights, follow_ranking.unit_weight_edges,
+                                 follow_ranking.shortest_path_start,
+                                 follow_reports.member_degree_profile])
+def test_reports_without_member_columns_store_no_members(spark, small, monkeypatch, job):
+    def refuse(*_):
+        raise AssertionError("members were read")
+
+    monkeypatch.setattr(follow_reports, "stored_members", refuse)
+    assert job(spark, small).count() > 0
