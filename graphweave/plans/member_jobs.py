@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..storage import job_dir, write_table
 from .tables import table_path
 
-EVENT_FIELDS = ["op", "name", "title", "age", "changed_at"]
-
 
 def member_row_events(members: DataFrame) -> DataFrame:
     """Member rows as events: time ``updated_at``, an upsert, no change id."""
@@ -39,15 +37,19 @@ def member_events(members: DataFrame, changes: DataFrame) -> DataFrame:
     return member_row_events(members).unionByName(change_events(changes))
 
 
-def merge_events(events: DataFrame) -> DataFrame:
-    """The winning event per member; members whose winner is a delete are dropped."""
+def winning_events(events: DataFrame) -> DataFrame:
+    """The one event per member that decides, deletes included, in the shape of ``events``."""
     order = F.struct((-F.unix_micros("t")).alias("k1"), (-F.col("is_change")).alias("k2"),
                      (-F.col("change_id")).alias("k3"), F.col("title").alias("k4"),
                      F.col("age").alias("k5"), F.col("name").alias("k6"),
-                     "op", "name", "title", "age", F.col("t").alias("changed_at"))
-    win = events.groupBy("member_id").agg(F.min(order).alias("w"))
-    return (win.filter(F.col("w.op") != F.lit("delete"))
-            .select("member_id", "w.name", "w.title", "w.age", "w.changed_at"))
+                     F.struct(*events.columns).alias("event"))
+    return events.groupBy("member_id").agg(F.min(order)["event"].alias("w")).select("w.*")
+
+
+def merge_events(events: DataFrame) -> DataFrame:
+    """The current members: winning events without those deleted."""
+    return (winning_events(events).filter(F.col("op") != F.lit("delete"))
+            .select("member_id", "name", "title", "age", F.col("t").alias("changed_at")))
 
 
 def member_changes_merge(spark: SparkSession, base: str, write: bool = True) -> DataFrame:

@@ -15,18 +15,17 @@ partitions (a RocksDB state store keeps it on local disk).
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.lines import line_stats
-from ..plans.member_jobs import change_events, member_row_events
+from ..plans.follow_reports import stored_members
+from ..plans.member_jobs import (change_events, member_row_events, merge_events,
+                                 winning_events)
 from ..plans.tables import table_path
 from ..sources.edge_list import classify_lines
-from ..sources.follow import EDGE_COLUMNS, current_members
-from ..session import shuffle_partitions
-from ..storage import is_directory, job_dir, list_names, path_exists, read_text, write_text
+from ..sources.follow import EDGE_COLUMNS
+from ..storage import is_directory, job_dir, path_exists, read_text, write_text
 
 
 def table_stream(spark: SparkSession, base: str, name: str,
@@ -47,7 +46,7 @@ def table_stream(spark: SparkSession, base: str, name: str,
 
 
 # Versions above 1 of the jobs' checkpoints and outputs.
-STATE_VERSIONS = {"member_changes_stream_upsert": 2}
+STATE_VERSIONS = {"member_changes_stream_upsert": 3, "streaming_older_followers": 2}
 
 
 def stream_dir(spark: SparkSession, job: str, base: str) -> str:
@@ -187,24 +186,100 @@ def streaming_daily_follows(spark: SparkSession, base: str,
     return _latest(spark, out, agg.schema, ["day"])
 
 
+def older_follower_sums(edges: DataFrame, ages: DataFrame) -> DataFrame:
+    """``member_id, num, age_sum`` over ``edges`` from strictly older followers.
+
+    Followers are counted by age before anything is shuffled by the followed account, so
+    a celebrity takes part in the second join with one row for each age.
+    """
+    by_age = (edges.join(ages.select(F.col("id").alias("src"), F.col("age").alias("src_age")), "src")
+              .groupBy("dst", "src_age").agg(F.count(F.lit(1)).alias("n")))
+    return (by_age.join(ages.select(F.col("id").alias("dst"), F.col("age").alias("dst_age")), "dst")
+            .filter(F.col("src_age") > F.col("dst_age")).groupBy(F.col("dst").alias("member_id"))
+            .agg(F.sum("n").alias("num"),
+                 F.sum(F.col("n") * F.col("src_age")).cast("long").alias("age_sum")))
+
+
 def streaming_older_followers(spark: SparkSession, base: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Older-follower count and age sum per member, updated as edges arrive.
 
-    Each edge joins the fixed member table (current version per member) for
-    both ends' ages.
+    Every batch writes the sums over its own edges, and the result adds them up.  The
+    current members are stored once, not worked out again in every batch.
     """
     out = stream_dir(spark, "streaming_older_followers", base)
-    ages = current_members(spark.read.parquet(table_path(base, "members"))).select("id", "age")
+    ages = stored_members(spark, table_path(base, "members")).select("id", "age")
     stream = table_stream(spark, base, "follows", max_files_per_trigger)
-    edges = _valid_unique_follows(stream).select("src", "dst")
-    t = (edges.join(ages.select(F.col("id").alias("dst"), F.col("age").alias("dst_age")), "dst")
-         .join(ages.select(F.col("id").alias("src"), F.col("age").alias("src_age")), "src")
-         .filter(F.col("src_age") > F.col("dst_age")))
-    agg = t.groupBy(F.col("dst").alias("member_id")).agg(
-        F.count(F.lit(1)).alias("num"), F.sum(F.col("src_age").cast("long")).alias("age_sum"))
-    _publish_updates(agg, out)
-    return _latest(spark, out, agg.schema, ["member_id"])
+    run_until_caught_up(
+        _valid_unique_follows(stream).select("src", "dst"), f"{out}/checkpoint",
+        lambda df, batch_id: _write_batch(older_follower_sums(df, ages), f"{out}/sums", batch_id))
+    schema = StructType().add("member_id", "long").add("num", "long").add("age_sum", "long")
+    return _batches(spark, f"{out}/sums", schema).groupBy("member_id").agg(
+        F.sum("num").alias("num"), F.sum("age_sum").alias("age_sum"))
+
+
+LATEST_DAYS = 60  # deliveries later than this never count
+
+
+def streaming_weekly_leaders(spark: SparkSession, base: str, n: int = 10, finish: bool = True,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``n`` accounts that gained most follows in each week, from Monday to Sunday in UTC.
+
+    A week is published once, when no delivery can change it any more: 60 days after its
+    end.  Its counts and edge ids are then forgotten, so the state holds some ten weeks
+    however long the stream runs.  ``finish`` ends the stream: once all deliveries have
+    been read, the open weeks are closed and published too, and what arrives afterwards
+    is too late.
+    """
+    out = stream_dir(spark, "streaming_weekly_leaders", base)
+    columns = ["edge_id", "src", "dst", "created_at", "ingested_at"]
+    follows = table_stream(spark, base, "follows", max_files_per_trigger).select(*columns)
+    # A row without ends in a folder of its own moves the stream's clock when it is to end.
+    end = f"{out}/end"
+    if not path_exists(spark, end):
+        spark.createDataFrame([], follows.schema).write.parquet(end)
+    late = F.col("ingested_at") > F.col("created_at") + F.make_dt_interval(F.lit(LATEST_DAYS))
+    # Tested together with the time, the ends are not filtered before the clock has seen a row.
+    counts = F.when(F.col("created_at").isNotNull(),
+                    F.col("src").isNotNull() & F.col("dst").isNotNull() & ~late)
+    # The epoch was a Thursday, so Mondays are four days off.
+    closed = (follows.unionByName(spark.readStream.schema(follows.schema).parquet(end))
+              .withWatermark("created_at", f"{LATEST_DAYS} days").filter(counts)
+              .dropDuplicates(["edge_id", "created_at"])
+              .groupBy(F.window("created_at", "7 days", startTime="4 days").alias("week"),
+                       F.col("dst").alias("account_id"))
+              .agg(F.count(F.lit(1)).alias("new_follows")))
+    best = Window.partitionBy("week_start").orderBy(F.desc("new_follows"), "account_id")
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        ranked = df.withColumn("week_start", utc_day("week.start")).withColumn(
+            "position", F.row_number().over(best).cast("int"))
+        _write_batch(ranked.filter(F.col("position") <= n).select(
+            "week_start", "position", "account_id", "new_follows"), f"{out}/weeks", batch_id)
+
+    run_until_caught_up(closed, f"{out}/checkpoint", publish)
+    if finish:
+        last = spark.read.parquet(table_path(base, "follows")).agg(
+            F.max("created_at").alias("created_at"))
+        after = F.col("created_at") + F.make_dt_interval(F.lit(LATEST_DAYS + 8))
+        last.filter("created_at IS NOT NULL").select(*[
+            (after if c == "created_at" else F.lit(None).cast(follows.schema[c].dataType)).alias(c)
+            for c in columns]).write.mode("append").parquet(end)
+        run_until_caught_up(closed, f"{out}/checkpoint", publish)
+    schema = (StructType().add("week_start", "date").add("position", "integer")
+              .add("account_id", "long").add("new_follows", "long"))
+    return _batches(spark, f"{out}/weeks", schema).drop("batch_id")
+
+
+STREAMING_WEEKLY_LEADERS_SQL = """
+WITH e AS (SELECT DISTINCT edge_id, dst, CAST(date_trunc('week', created_at) AS DATE) AS week_start
+           FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL
+           AND ingested_at <= created_at + INTERVAL 60 DAY),
+c AS (SELECT week_start, dst AS account_id, count(*) AS new_follows FROM e GROUP BY ALL)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start
+       ORDER BY new_follows DESC, account_id) AS INT) AS position, account_id, new_follows
+FROM c QUALIFY position <= 10
+"""
 
 
 def text_line_stream_stats(spark: SparkSession, base: str,
@@ -244,83 +319,17 @@ EVENT_SCHEMA = (StructType().add("member_id", "long").add("t", "timestamp")
 
 
 def upsert_member_stream(spark: SparkSession, members: DataFrame, changes: DataFrame,
-                         out: str, buckets: int | None = None) -> DataFrame:
-    """Merge each batch of changes into the member table; returns the current table.
-
-    The table is split into ``buckets`` by a hash of ``member_id`` and kept as
-    numbered versions with a manifest naming, for every bucket, the version
-    that last wrote it.  Batch ``b`` reads manifest ``b``, rewrites only the
-    buckets its changes touch into version ``b + 1`` and writes manifest
-    ``b + 1``; untouched buckets are shared with earlier versions, so a batch
-    costs in proportion to the members it touches, not the whole table.  A
-    replayed batch rewrites the same version from the same immutable input,
-    so a restart never applies a change twice.  Deletes stay as tombstones, so
-    a late, older change cannot bring a member back.
-    """
-    # The number of buckets belongs to the stored table, not to the session.
-    stored = read_text(spark, f"{out}/buckets")
-    nb = int(stored) if stored else buckets or shuffle_partitions(spark)
-    if not stored:
-        write_text(spark, f"{out}/buckets", str(nb))
-    vdir = f"{out}/versions"
-    event_cols = EVENT_SCHEMA.fieldNames()
-
-    def bucket_of(col: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(nb)).cast("int")
-
-    def version_dir(v: int) -> str:
-        return f"{vdir}/v={v:012d}"
-
-    def manifest(v: int) -> dict[int, int]:
-        return {int(k): x for k, x in json.loads(read_text(
-            spark, f"{out}/manifests/v={v:012d}.json")).items()}
-
-    def write_manifest(v: int, m: dict[int, int]) -> None:
-        write_text(spark, f"{out}/manifests/v={v:012d}.json", json.dumps(m, sort_keys=True))
-
-    def read_buckets(m: dict[int, int], only: set[int] | None = None) -> DataFrame:
-        paths = [f"{version_dir(v)}/bucket={b}" for b, v in sorted(m.items())
-                 if only is None or b in only]
-        written = {f"{version_dir(v)}/{name}" for v in set(m.values())
-                   for name in list_names(spark, version_dir(v))}
-        paths = [p for p in paths if p in written]
-        if not paths:
-            return spark.createDataFrame([], EVENT_SCHEMA)
-        return spark.read.schema(EVENT_SCHEMA).parquet(*paths)
-
-    def winners(events: DataFrame) -> DataFrame:
-        order = F.struct((-F.unix_micros("t")).alias("k1"), (-F.col("is_change")).alias("k2"),
-                         (-F.col("change_id")).alias("k3"), F.col("title").alias("k4"),
-                         F.col("age").alias("k5"), F.col("name").alias("k6"),
-                         *[F.col(c) for c in event_cols if c != "member_id"])
-        w = events.groupBy("member_id").agg(F.min(order).alias("w"))
-        return w.select("member_id", *[F.col("w")[c].alias(c) for c in event_cols[1:]])
-
-    if read_text(spark, f"{out}/current") is None:
-        start = winners(member_row_events(members).select(*event_cols))
-        start.withColumn("bucket", bucket_of("member_id")).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(version_dir(0))
-        write_manifest(0, {b: 0 for b in range(nb)})
-        write_text(spark, f"{out}/current", "0")
+                         out: str) -> DataFrame:
+    """Merge a stream of changes into the member table; returns the current table.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        m = manifest(batch_id)
-        new = change_events(df).select(*event_cols).persist()
-        touched = {r[0] for r in new.select(bucket_of("member_id").alias("b")).distinct()
-                   .collect()}
-        if touched:
-            prev = read_buckets(m, touched)
-            merged = winners(prev.unionByName(new)).withColumn("bucket", bucket_of("member_id"))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(version_dir(batch_id + 1))
-        write_manifest(batch_id + 1, {b: (batch_id + 1 if b in touched else v)
-                                      for b, v in m.items()})
-        write_text(spark, f"{out}/current", str(batch_id + 1))
-        new.unpersist()
-
-    run_until_caught_up(changes, f"{out}/checkpoint", batch)
-    table = read_buckets(manifest(int(read_text(spark, f"{out}/current"))))
-    return (table.filter(F.col("op") != F.lit("delete"))
-            .select("member_id", "name", "title", "age", F.col("t").alias("changed_at")))
+    Each batch adds the newest change of every member it touches, deletes included, so a
+    late, older change cannot bring a member back.  A replayed batch replaces its own
+    rows.  The current table is one grouping over the members and these changes.
+    """
+    run_until_caught_up(changes, f"{out}/checkpoint", lambda df, batch_id: _write_batch(
+        winning_events(change_events(df)), f"{out}/changes", batch_id))
+    newest = _batches(spark, f"{out}/changes", EVENT_SCHEMA).drop("batch_id")
+    return merge_events(member_row_events(members).unionByName(newest))
 
 
 def member_changes_stream_upsert(spark: SparkSession, base: str,
@@ -333,5 +342,5 @@ def member_changes_stream_upsert(spark: SparkSession, base: str,
 
 
 __all__ = ["follow_stream_ingest", "streaming_in_degrees", "streaming_daily_follows",
-           "streaming_older_followers", "text_line_stream_stats", "edge_list_stream_load",
+           "streaming_older_followers", "streaming_weekly_leaders", "text_line_stream_stats", "edge_list_stream_load",
            "member_changes_stream_upsert"]

@@ -57,14 +57,13 @@ def test_changed_edges_give_a_new_answer(spark, small, tmp_path):
     assert after["reached"] < before["reached"]
 
 
-def test_stored_members_keep_their_buckets(spark, small, tmp_path):
+def test_a_member_stream_goes_on_where_it_stopped(spark, small, tmp_path):
     members = spark.read.parquet(table_path(small, "members"))
-    want = {tuple(r) for r in member_jobs.member_changes_merge(spark, small).select(
-        "member_id", "name", "title", "age").collect()}
-    for buckets in (4, 7):
+    want = sorted(map(str, member_jobs.member_changes_merge(spark, small, write=False).collect()))
+    for _ in range(2):
         table = upsert_member_stream(spark, members, table_stream(spark, small, "member_changes"),
-                                     f"{tmp_path}/table", buckets)
-        assert {tuple(r)[:4] for r in table.collect()} == want
+                                     f"{tmp_path}/table")
+        assert sorted(map(str, table.collect())) == want
 
 
 def test_repeated_vertex_ids_raise(spark):

@@ -82,3 +82,11 @@ def test_hot_split_hits(spark, small):
     hub, auth = models.hits(ids, edges, 5)
     _close({k: v[0] for k, v in got.items()}, hub)
     _close({k: v[1] for k, v in got.items()}, auth)
+
+
+def test_a_join_at_a_hot_account_is_split(spark, medium):
+    # Kept apart, the small table's partitions come from several tasks, as large ones would.
+    with settings(spark, **SKEWED_JOINS, **{"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        df = follow_reports.follow_triplets(spark, medium)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()

@@ -5,15 +5,17 @@ table in three parts with a restart after each, runs once more with nothing
 new, and compares with the batch job over the whole table.
 """
 
+import datetime
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from graphweave.plans import citation_jobs, follow_reports, member_jobs, text_jobs
 from graphweave.streaming import jobs as sj
-from oracle import rows_of
+from oracle import duck, rows_of
 
 STATIC = ["members", "follows", "member_changes", "edge_list_lines", "text_lines"]
 
@@ -47,6 +49,14 @@ def staged(spark, odd):
     return setup
 
 
+def one_file(base):
+    """The delivered follows in a single file, for SQL."""
+    folder = tempfile.mkdtemp(prefix="copy-")
+    pq.write_table(pq.read_table(os.path.join(base, "follows.parquet")),
+                   os.path.join(folder, "follows.parquet"))
+    return folder
+
+
 def deliver(part, base, table):
     part.coalesce(1).write.mode("append").parquet(os.path.join(base, f"{table}.parquet"))
 
@@ -103,3 +113,33 @@ def test_edge_list(spark, staged):
 def test_member_upsert(spark, staged):
     base, final = _run_in_parts(spark, staged, "member_changes", sj.member_changes_stream_upsert)
     assert rows(final) == rows(member_jobs.member_changes_merge(spark, base, write=False))
+
+
+def test_weekly_leaders(spark, staged):
+    base, parts = staged("follows")
+    rows_in = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    arrived = F.date_format("ingested_at", "yyyy")
+    for year in ("2024", "2025", "2026", "2027"):
+        deliver(rows_in.filter(arrived == year), base, "follows")
+        early = sj.streaming_weekly_leaders(spark, base, finish=False)
+    final = sj.streaming_weekly_leaders(spark, base)
+    want = rows_of(duck(one_file(base)).execute(sj.STREAMING_WEEKLY_LEADERS_SQL).fetchall(), 9)
+    assert rows(final) == want
+    assert rows(sj.streaming_weekly_leaders(spark, base, finish=False)) == want
+    assert set(rows(early)) <= set(want)
+
+
+def test_closed_weeks_are_published_once_and_forgotten(spark):
+    """Made-up follows, one a day for forty weeks, delivered week by week."""
+    base, start = tempfile.mkdtemp(prefix="weeks-"), datetime.datetime(2024, 1, 1)
+    schema = "edge_id long, src long, dst long, created_at timestamp, ingested_at timestamp"
+    for i in range(0, 40, 4):
+        days = [start + datetime.timedelta(days=7 * i + d) for d in range(28)]
+        deliver(spark.createDataFrame([(7 * i + d, 1, 2, t, t) for d, t in enumerate(days)], schema),
+                base, "follows")
+        found = sj.streaming_weekly_leaders(spark, base, finish=False)
+    assert {r["new_follows"] for r in found.collect()} == {7}
+    assert 29 <= found.count() <= 32
+    out = sj.stream_dir(spark, "streaming_weekly_leaders", base)
+    state = spark.read.format("statestore").load(f"{out}/checkpoint")
+    assert state.count() <= 70
