@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import models
 from graphweave.operators.as_of import as_of_join
 from graphweave.operators.communities import communities
 from graphweave.operators.recommend import recommend
 from graphweave.operators.triangles import triangle_counts
-from graphweave.plans import follow_history, follow_structure, web_jobs
+from graphweave.plans import follow_history, follow_structure, trade_jobs, web_jobs
 from oracle import assert_same, duck
 from test_components import by_hand as components_by_hand
 
@@ -114,3 +115,79 @@ def test_latest_event_before_a_row_whatever_the_slots(spark, slot):
         spark.createDataFrame([(k, t, (t,)) for k, t in events],
                               "id long, at timestamp, event struct<since: timestamp>"), slot=slot)
     assert {r["row"]["n"]: r["event"] and r["event"]["since"] for r in got.collect()} == expected
+
+
+def follow_rows(base):
+    return duck(base).execute("SELECT DISTINCT src, dst, created_at FROM follows "
+                              "WHERE src IS NOT NULL AND dst IS NOT NULL").fetchall()
+
+
+def vertices_of(base):
+    return {r[0] for r in duck(base).execute("SELECT member_id FROM members").fetchall()} | {
+        v for s, d, _ in follow_rows(base) for v in (s, d)}
+
+
+def test_audience_estimates_are_close(spark, medium):
+    followers = defaultdict(set)
+    for s, d, _ in follow_rows(medium):
+        followers[d].add(s)
+    got = follow_structure.follow_audience_reach(spark, medium).collect()
+    assert {r["vertex_id"] for r in got} == vertices_of(medium)
+    for r in got:
+        seen, edge = {r["vertex_id"]}, {r["vertex_id"]}
+        for k in (1, 2, 3):
+            edge = {u for v in edge for u in followers.get(v, ())} - seen
+            seen |= edge
+            exact = len(seen) - 1
+            assert abs(r[f"within_{k}"] - exact) <= max(2, 0.1 * exact), (r, exact)
+
+
+def cores_by_hand(pairs, ids):
+    near = {v: set() for v in ids}
+    for a, b in pairs:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    core, k = {}, 0
+    while near:
+        low = [v for v, us in near.items() if len(us) <= k]
+        k += not low
+        for v in low:
+            core[v] = k
+            for u in near.pop(v):
+                near[u].discard(v)
+    return core
+
+
+def test_core_numbers_equal_peeling(spark, medium):
+    got = {r["vertex_id"]: r["core"]
+           for r in follow_structure.follow_core_numbers(spark, medium).collect()}
+    assert got == cores_by_hand([r[:2] for r in follow_rows(medium)], vertices_of(medium))
+
+
+def test_depth_along_ever_longer_activity(spark, small):
+    rows, last = follow_rows(small), {}
+    for s, d, t in rows:
+        for v in (s, d):
+            last[v] = max(last.get(v, t), t)
+    depth = dict.fromkeys(vertices_of(small), 0)
+    for s, d, _ in sorted(rows, key=lambda r: last[r[0]]):
+        if last[s] < last[d]:
+            depth[d] = max(depth[d], depth[s] + 1)
+    got = {r["vertex_id"]: r["depth"]
+           for r in follow_structure.follow_depth_dag(spark, small).collect()}
+    assert got == depth
+
+
+def test_trade_graph_scores(spark, small):
+    con = duck(small)
+    edges = con.execute(f"""
+        SELECT 2 * o_custkey, 2 * l_suppkey + 1
+        FROM (SELECT DISTINCT * FROM '{small}/lineitem.parquet') JOIN '{small}/orders.parquet'
+        ON l_orderkey = o_orderkey WHERE o_custkey IS NOT NULL AND l_suppkey IS NOT NULL""").fetchall()
+    hub, authority = models.hits({v for e in edges for v in e}, edges, 20)
+    got = {(r["side"], r["party_key"]): (r["hub"], r["authority"])
+           for r in trade_jobs.trade_graph_hits(spark, small).collect()}
+    assert got.keys() == {(trade_jobs.SIDES[v % 2], v // 2) for v in hub}
+    for v in hub:
+        assert got[trade_jobs.SIDES[v % 2], v // 2] == pytest.approx((hub[v], authority[v]), abs=1e-9)
