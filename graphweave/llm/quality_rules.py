@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .common import WORD, let, read_table, split_words, text_or_empty
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German and Spanish, and the codes of these languages.
+LISTED_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was were with "
     "au aux dans de des du elle en est et il la le les ou par pas pour que qui sur un une "
@@ -63,11 +64,13 @@ def repeated_window_words(words: Column, width: int = WINDOW) -> Column:
     return let(words, of_words)
 
 
-def with_quality_signals(docs: DataFrame, text: str = "text") -> DataFrame:
+def with_quality_signals(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with the counts and ratios that the rules look at.
 
     Columns of these names are replaced.  A null or empty text has no words,
-    all its counts are 0 and its ratios are null.
+    all its counts are 0 and its ratios are null.  ``stop_word_ratio`` is also null where
+    ``lang`` is null or names a language without a list of stop words; without such a
+    column, all texts are taken to be in one of the listed languages.
     """
     t = text_or_empty(text)
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD))
@@ -79,15 +82,16 @@ def with_quality_signals(docs: DataFrame, text: str = "text") -> DataFrame:
         .alias("n_dup_lines"),
         F.size(lines).cast("long").alias("n_lines"),
         repeated_window_words(w).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long").alias("n_stop_words"))))
+        F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("n_stop_words"))))
     s = F.col("_signals")
     n = F.nullif(s["n_words"], F.lit(0))
+    listed = F.col(lang).isin(*LISTED_LANGUAGES) if lang in docs.columns else F.lit(True)
     return counted.withColumns({
         **{c: s[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                              "n_repeat_words")},
         "mean_word_chars": s["word_chars"] / n,
         "symbols_per_word": s["n_symbols"] / n,
-        "stop_word_ratio": s["n_stop_words"] / n,
+        "stop_word_ratio": F.when(listed, s["n_stop_words"] / n),
         "dup_line_ratio": s["n_dup_lines"] / F.nullif(s["n_lines"], F.lit(0)),
     }).drop("_signals")
 
@@ -104,7 +108,8 @@ def compile_rules(thresholds=THRESHOLDS) -> Column:
     return reduce(lambda a, b: a & b, [F.coalesce(t, F.lit(True)) for t in tests], F.lit(True))
 
 
-def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS,
+                  lang: str = "lang") -> DataFrame:
     """``docs`` with the signals, ``base_failed`` and the verdict ``kept``.
 
     The base rules drop documents of fewer than ten words and those with over
@@ -112,7 +117,7 @@ def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) ->
     """
     base_failed = (F.col("n_words") < 10) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (with_quality_signals(docs, text)
+    return (with_quality_signals(docs, text, lang)
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & compile_rules(thresholds)))
 

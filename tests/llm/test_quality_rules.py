@@ -40,3 +40,13 @@ def test_rules_drop_junk_and_keep_prose(spark):
 
 def test_empty_table(odd_docs):
     assert judge_quality(odd_docs.limit(0)).count() == 0
+
+
+def test_stop_words_count_only_where_the_language_has_a_list(spark):
+    polish = "rzeka płynie wolno pod starym mostem gdzie deszcz pada cicho "
+    texts = [(1, polish + "a".join(map(str, range(9))) + " " + " ".join(f"słowo{i}" for i in range(40)), lang)
+             for lang in ("pl", None, "en")]
+    texts.append((1, " ".join(f"THE word{i}" for i in range(40)), "en"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert [r["kept"] for r in judge_quality(docs).collect()] == [True, True, False, True]
+    assert judge_quality(docs.drop("lang")).filter("kept").count() == 1
