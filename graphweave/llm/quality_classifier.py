@@ -26,8 +26,7 @@ from .common import read_table, save_table, text_or_empty
 FEATURE_BITS = 18
 MAX_TRAINING_ROWS = 20_000
 MIN_TEXTS = 4  # an n-gram must occur in so many training texts
-FOLDS = 5
-FEW_TEXTS = 10  # with fewer texts of a class, none can be spared for the curve
+FOLDS = 3
 RARE_CLASS_SHARE = 0.1  # of the training rows, kept for a class with few labels
 CACHED_WORDS = 500_000
 KEEP_SCORE = 0.7
@@ -42,7 +41,7 @@ def word_shape(word: str) -> str:
             return "Aa"
     signs = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else
                    "Aa" if m[0].istitle() else "a", re.sub(r"\d+", "0", word))
-    return re.sub(r"(.)\1+", r"\1", signs)[:12]
+    return re.sub(r"(.)\1+", r"\1", signs)
 
 
 class WordCodes(dict):
@@ -133,12 +132,14 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit_model(rows: list[np.ndarray], labels: list[int]) -> QualityModel:
+def fit_model(rows: list[np.ndarray], labels: list[int],
+              sizes: dict[int, int] | None = None) -> QualityModel:
     """Fit on the n-grams of labelled texts.
 
-    A fifth of either class is for the curve only.  If a class has few texts, the
-    curve is fitted on the margins that each fifth gets from a model of the
-    others.  With texts of one class only, every score is the share of good ones.
+    The curve is fitted on the margins that each part of the texts gets from a model of
+    the others.  ``sizes`` has the number of all labels by class where ``rows`` are a
+    sample with other shares; the scores then refer to all labels.  With texts of one
+    class only, every score is the share of good ones.
     """
     good = np.array(labels, dtype=bool)
     fewest = min(good.sum(), (~good).sum())
@@ -157,20 +158,17 @@ def fit_model(rows: list[np.ndarray], labels: list[int]) -> QualityModel:
     def margins(weights: np.ndarray, of: np.ndarray) -> np.ndarray:
         return np.array([margin_of(weights, r) for r, o in zip(rows, of) if o])
 
-    if fewest >= FEW_TEXTS:
-        unseen = fold == 0
-        weights = fit(~unseen)
-        slope, offset = fit_curve(margins(weights, unseen), good[unseen])
-    else:
-        weights = fit(np.ones(len(rows), bool))
-        crossed = np.zeros(len(rows))
-        for k in range(FOLDS):
-            unseen = fold == k
-            if unseen.any():
-                # The only text of a class cannot be left out.
-                both = len(set(good[~unseen])) == 2
-                crossed[unseen] = margins(fit(~unseen) if both else weights, unseen)
-        slope, offset = fit_curve(crossed, good)
+    weights = fit(np.ones(len(rows), bool))
+    crossed = np.zeros(len(rows))
+    for k in range(FOLDS):
+        unseen = fold == k
+        if unseen.any():
+            # The only text of a class cannot be left out.
+            both = len(set(good[~unseen])) == 2
+            crossed[unseen] = margins(fit(~unseen) if both else weights, unseen)
+    slope, offset = fit_curve(crossed, good)
+    if sizes:
+        offset += float(np.log(sizes[1] / sizes[0]) - np.log(good.sum() / (~good).sum()))
     return QualityModel(weights.astype(np.float32), slope, offset)
 
 
@@ -185,7 +183,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are left
     out).  If there are more labels, a random part of the ids is used, with a
-    larger part of a rare class; scores then refer to the mix of the sample.
+    larger part of a rare class; scores still refer to the mix of all labels.
     """
     usable = labels.filter(~held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     labelled = save_table(usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
@@ -199,7 +197,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     rows = (docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
             .join(sample, "doc_id").select("doc_id", packed_ngrams("text").alias("grams"), "label")
             .toPandas().sort_values(["doc_id", "grams"]))
-    return fit_model([np.frombuffer(g, np.int32) for g in rows["grams"]], rows["label"].tolist())
+    return fit_model([np.frombuffer(g, np.int32) for g in rows["grams"]], rows["label"].tolist(),
+                     sizes)
 
 
 def packed_ngrams(text: str) -> Column:

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from conftest_llm import prose
-from graphweave.llm.quality_classifier import (held_out, keep_good_documents, quality_score,
+from graphweave.llm.quality_classifier import (WordCodes, held_out, keep_good_documents, quality_score,
                                                train_quality_model)
 
 
@@ -58,3 +59,19 @@ def test_few_or_rare_bad_labels_still_reject_bad_texts(spark):
             F.avg((quality_score(model) >= 0.7).cast("int")).alias("kept"))
         kept = {r["quality"]: r["kept"] for r in scored.collect()}
         assert kept[1] > 0.8 and kept[0] < 0.4, kept
+
+
+def test_scores_do_not_depend_on_how_much_of_each_class_is_sampled(spark):
+    # Made-up texts: three in a hundred are bad, and a word tells them only most of the time.
+    rng = np.random.default_rng(1)
+    bad = rng.random(4000) < 0.03
+    texts = [" ".join([f"w{rng.integers(50)}" for _ in range(12)]
+                      + ["spam" if rng.random() < (0.9 if b else 0.02) else "calm"]) for b in bad]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(not b)) for i, b in enumerate(bad)],
+                                   "doc_id long, quality int")
+    means = []
+    for most in (100_000, 1000):
+        model, codes = train_quality_model(docs, labels, max_rows=most), WordCodes()
+        means.append(np.mean([model.score(t, codes) for t in texts]))
+    assert abs(means[0] - 0.97) < 0.02 and abs(means[1] - means[0]) < 0.03
