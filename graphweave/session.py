@@ -55,7 +55,7 @@ def work_root(spark: SparkSession) -> str:
     app = sc.applicationId
     if app in _LOCAL_ROOTS:
         return _LOCAL_ROOTS[app]
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; graph jobs need a shared folder "
             "for round state and stream checkpoints")
