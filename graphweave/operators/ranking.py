@@ -49,23 +49,26 @@ def _with_out_degree(vertex_ids: DataFrame, by_src: PartitionedEdges) -> DataFra
 
 def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
                    reset_prob: float = 0.15, initial_rank: float | None = None,
-                   normalize: bool = False, job: str = "pagerank_fixed") -> DataFrame:
+                   normalize: bool = False, job: str = "pagerank_fixed",
+                   stop_after: int | None = None) -> DataFrame:
     """PageRank after ``num_iter`` synchronous rounds; returns ``id, rank``.
 
     Starts at ``reset_prob`` unless ``initial_rank`` is given.  With
     ``normalize`` the final ranks are scaled to sum to the vertex count.
     Each round is saved; a rerun on the same inputs resumes after the last
-    saved round.
+    saved round.  ``stop_after`` ends the run early after that round, with the ranks so
+    far; a later call without it goes on from there.
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst")
     params = {"num_iter": num_iter, "reset": reset_prob, "initial": initial_rank}
     rounds = Rounds(spark, job, params, [vertex_ids, e])
     start = initial_rank if initial_rank is not None else reset_prob
-    if num_iter == 0:
+    if num_iter == 0 or stop_after == 0:
         return vertex_ids.select("id", F.lit(float(start)).alias("rank"))
     r0 = rounds.latest() or 0
-    if r0 < num_iter:
+    last = max(r0, num_iter if stop_after is None else min(stop_after, num_iter))
+    if r0 < last:
         with loop_settings(spark) as loop, PartitionedEdges(e, "src") as pe:
             loop.follow(pe)
             v = _with_out_degree(vertex_ids, pe).repartition(pe.n, "id").persist(
@@ -74,7 +77,7 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
                 state = v.select("id", "out_degree", F.lit(float(start)).alias("rank"))
             else:
                 state = rounds.load(r0)
-            for r in range(r0 + 1, num_iter + 1):
+            for r in range(r0 + 1, last + 1):
                 share = state.filter(F.col("out_degree") > 0).select(
                     "id", (F.col("rank") / F.col("out_degree")).alias("share"))
                 contrib = (pe.gather(share).groupBy(F.col("dst").alias("id"))
@@ -85,7 +88,7 @@ def pagerank_fixed(vertex_ids: DataFrame, edges: DataFrame, num_iter: int,
                     .alias("rank"))
                 state = rounds.save(r, state)
             v.unpersist()
-    out = rounds.load(num_iter).select("id", "rank")
+    out = rounds.load(last).select("id", "rank")
     if normalize:
         total = out.agg(F.sum("rank")).scalar()
         count = out.agg(F.count(F.lit(1))).scalar()

@@ -12,12 +12,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import degrees as deg
-from ..operators.paths import longest_path_depth
+from ..operators.paths import chain_counts, longest_path_depth
 from ..operators.ranking import pagerank_converged, pagerank_fixed
+from ..operators.similar import most_similar
 from ..sources.edge_list import (canonical, classify_lines, good_edges, load_edges,
                                  malformed_lines, read_graph)
 from ..sources.follow import edge_ends
-from ..storage import job_dir, write_table
+from ..storage import ScratchTables, job_dir, write_table
 from .tables import table_path
 
 
@@ -149,3 +150,48 @@ def citation_rank_report(spark: SparkSession, base: str, tol: float = 0.001,
         top_cited.select("in_degree").scalar().alias("top_cited_in_degree"),
         top_rank.select("id").scalar().alias("top_rank_id"),
         top_rank.select("rank").scalar().alias("top_rank"))
+
+
+def related_papers(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """For every cited paper, the ``n`` papers most alike to it by who cites them together."""
+    return most_similar(citation_edges(spark, base), n).select(
+        F.col("id").alias("paper_id"), "position", F.col("similar").alias("related_id"),
+        "shared", "similarity")
+
+
+RELATED_PAPERS_SQL = CITATION_EDGES_SQL + """,
+p AS (SELECT DISTINCT src, dst FROM g WHERE src <> dst),
+n AS (SELECT dst, count(*) AS n FROM p GROUP BY dst),
+s AS (SELECT x.dst AS a, y.dst AS b, count(*) AS shared FROM p x JOIN p y ON x.src = y.src
+      WHERE x.dst <> y.dst GROUP BY x.dst, y.dst),
+r AS (SELECT a, b, shared, shared / (na.n + nb.n - shared) AS similarity
+      FROM s JOIN n na ON na.dst = a JOIN n nb ON nb.dst = b)
+SELECT a AS paper_id, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INT)
+       AS position, b AS related_id, shared, similarity
+FROM r QUALIFY position <= 10
+"""
+
+
+def citation_main_paths(spark: SparkSession, base: str) -> DataFrame:
+    """For every citation, how many complete citation chains run through it, and their share.
+
+    A complete chain leads from a paper that nobody cites to one that cites nobody.  Fails
+    if citations form a cycle, or if there are more chains than a double can hold.
+    """
+    edges = ScratchTables(spark, "main_paths").save(
+        citation_edges(spark, base).select("src", "dst").distinct())
+    ids = edge_ends(edges)
+    turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        above = pool.submit(chain_counts, ids, edges, "citation_chains_to")
+        below = pool.submit(chain_counts, ids, turned, "citation_chains_from")
+        to, onward = above.result(), below.result()
+    citing = edges.select(F.col("src").alias("id")).distinct()
+    total = to.join(citing, "id", "left_anti").agg(F.sum("chains")).first()[0]
+    if total == float("inf"):
+        raise OverflowError("more citation chains than a double can hold")
+    return (edges.join(to.select(F.col("id").alias("src"), F.col("chains").alias("before")), "src")
+            .join(onward.select(F.col("id").alias("dst"), F.col("chains").alias("after")), "dst")
+            .select(F.col("src").alias("citing_id"), F.col("dst").alias("cited_id"),
+                    (F.col("before") * F.col("after")).alias("chains"))
+            .withColumn("share", F.col("chains") / F.lit(total)))

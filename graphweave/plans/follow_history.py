@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.as_of import as_of_join
+from ..operators.growth import group_growth
 from ..sources.follow import clean_edges, read_follows, read_members
+from ..storage import ScratchTables
 from .tables import table_path
 
 
@@ -69,3 +71,31 @@ SELECT e.edge_id, e.src, e.dst, e.created_at, s.title AS src_title, s.age AS src
 FROM e ASOF LEFT JOIN one s ON s.id = e.src AND s.t <= e.created_at
        ASOF LEFT JOIN one d ON d.id = e.dst AND d.t <= e.created_at
 """
+
+
+def follow_graph_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts, edges, connected groups and the largest group at the end of every month.
+
+    Months run from the first edge to the last one, those without new edges included.
+    """
+    created = F.trunc(F.to_utc_timestamp("created_at", spark.conf.get("spark.sql.session.timeZone")),
+                      "month")
+    edges = ScratchTables(spark, "growth_edges").save(
+        clean_edges(read_follows(spark, table_path(base, "follows")),
+                    ["edge_id", "src", "dst", "created_at"])
+        .select("src", "dst", created.alias("month")))
+    first, last = edges.agg(F.min("month"), F.max("month")).first()
+    months = 0 if first is None else (last.year - first.year) * 12 + last.month - first.month + 1
+    step = F.months_between("month", F.lit(first)).cast("int")
+    numbered = edges.select("src", "dst", step.alias("step"))
+    joined = (numbered.select(F.explode(F.array("src", "dst")).alias("id"), "step")
+              .groupBy("id").agg(F.min("step").alias("step"))
+              .groupBy("step").agg(F.count(F.lit(1)).alias("accounts")))
+    made = numbered.groupBy("step").agg(F.count(F.lit(1)).alias("edges"))
+    so_far = Window.orderBy("step")  # one row a month
+    return (group_growth(numbered, months).join(joined, "step", "left").join(made, "step", "left")
+            .select(F.add_months(F.lit(first), F.col("step")).alias("month"),
+                    F.sum("accounts").over(so_far).alias("accounts"),
+                    F.sum("edges").over(so_far).alias("edges"), "merges", "largest")
+            .select("month", "accounts", "edges", (F.col("accounts") - F.col("merges")).alias("groups"),
+                    F.col("largest").alias("largest_group")))

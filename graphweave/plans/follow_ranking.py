@@ -6,6 +6,9 @@ follow edges (one per edge id, both ends present, parallel edges kept).
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import INFINITY
@@ -41,6 +44,31 @@ def follow_pagerank_normalized(spark: SparkSession, base: str, num_iter: int = 1
     return r.select(F.col("id").alias("vertex_id"), "rank")
 
 
+def pagerank_resume_check(spark: SparkSession, base: str, num_iter: int = 100,
+                          reset_prob: float = 0.01) -> DataFrame:
+    """Ranks of an unbroken PageRank run beside those of one stopped halfway and resumed.
+
+    Both runs are new ones at every call.  The second stops after half of its rounds;
+    another call then reads the tables again and goes on from the last saved round.
+    """
+    run = f"pagerank_resume_check/{uuid.uuid4().hex}"
+
+    def ranks(name: str, stop_after: int | None = None) -> DataFrame:
+        fg = follow_graph(spark, base, ["edge_id", "src", "dst"])
+        return pagerank_fixed(fg.vertex_ids, fg.edges, num_iter, reset_prob, job=f"{run}/{name}",
+                              stop_after=stop_after)
+
+    def stopped_and_resumed() -> DataFrame:
+        ranks("resumed", stop_after=num_iter // 2)
+        return ranks("resumed")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        whole, resumed = pool.submit(ranks, "unbroken"), pool.submit(stopped_and_resumed)
+        return whole.result().join(
+            resumed.result().withColumnRenamed("rank", "resumed_rank"), "id", "full").select(
+            F.col("id").alias("vertex_id"), "rank", "resumed_rank")
+
+
 def transition_weights(spark: SparkSession, base: str) -> DataFrame:
     """Each edge weighted one over its source's out-degree."""
     fg = follow_graph(spark, base, ["edge_id", "src", "dst"])
