@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..session import shuffle_partitions
 from .common import read_table, save_table, text_or_empty, text_runs, tokenizer_folder
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -52,7 +53,11 @@ class TokenCounter:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # The longest piece for each ending of three characters; few starts remain to be tried.
+        self.longest: dict[str, int] = {}
+        for piece in scores:
+            if len(piece) > 2:
+                self.longest[piece[-3:]] = max(self.longest.get(piece[-3:], 0), len(piece))
         self.unknown = min(scores.values(), default=0.0) - 10
         self.known: dict[str, int] = {}
 
@@ -71,7 +76,8 @@ class TokenCounter:
                 score, tokens = best[end - 1]
                 size = len(word[end - 1].encode("utf-8", "surrogatepass"))
                 top, since = (score + size * self.unknown, tokens - size), end - 1
-                for start in range(max(0, end - self.longest), end):
+                longest = self.longest.get(word[max(0, end - 3):end], 2)
+                for start in range(max(0, end - longest), end):
                     piece = get(word[start:end])
                     if piece is not None:
                         score, tokens = best[start]
@@ -144,7 +150,10 @@ def corpus_scores(docs: DataFrame, start: dict[str, float], rounds: int = ROUNDS
     the vocabulary, reach the driver.  Null and empty texts add nothing; without any
     word, all pieces are equally likely.
     """
-    words, scores = save_table(word_counts(docs, text)), start
+    # Sorted over all partitions, neighbouring words share the longest prefixes.
+    words = save_table(word_counts(docs, text).repartitionByRange(
+        shuffle_partitions(docs.sparkSession), "word").sortWithinPartitions("word"))
+    scores = start
     for _ in range(rounds):
         counter = TokenCounter(scores)
 
