@@ -90,6 +90,21 @@ def test_accounts_between_very_many_others_are_dealt_out_in_blocks(spark):
     assert [r["suggested"] for r in sorted(rows)[:3]] == [5001, 5002, 5003]
 
 
+def test_a_hub_shares_one_list_of_suggestions_with_all_its_followers(spark):
+    # Account 0 has 200,000 followers and follows 100,000: 20 billion paths, too many to count.
+    followers = spark.range(1, 200_001).selectExpr("id AS src", "0L AS dst")
+    followed = spark.range(300_000, 400_000).selectExpr("0L AS src", "id AS dst")
+    # Account 1 follows 3,000 of them already, and one that follows another of them.
+    more = spark.range(300_000, 303_000).selectExpr("1L AS src", "id AS dst").union(
+        spark.createDataFrame([(1, 5), (5, 399_999)], "src long, dst long"))
+    found = recommend(followers.union(followed).union(more), 3)
+    assert found.count() == 3 * 200_000
+    got = {i: [(r["suggested"], r["shared"]) for r in found.filter(f"id = {i}").orderBy("position").collect()]
+           for i in (1, 2)}
+    assert got == {1: [(399_999, 2), (303_000, 1), (303_001, 1)],
+                   2: [(300_000, 1), (300_001, 1), (300_002, 1)]}
+
+
 def test_a_star_has_no_triangles_and_lays_out_no_pairs(spark):
     star = spark.range(1, 100_001).selectExpr("id AS src", "0L AS dst")
     found = triangle_counts(star)
