@@ -28,6 +28,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs as arrow_fs
@@ -40,7 +41,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SKIPPABLE = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
-CACHED_PIECES = 700_000
+CACHED_PIECES = 350_000
+LEARNED_AT_ONCE = 4_000  # the library's own results are far larger than the ids in them
+ROWS_AT_ONCE = 500  # rows of a batch held as Python strings at a time
 ROWS_PER_FILE = 50_000
 BYTES_PER_FILE = 256 << 20
 NULL_ID = -(1 << 63)  # stands for a null document id
@@ -67,6 +70,7 @@ class Encoder:
         self.starts_piece = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank)
                                       for i in range(size)])
         self.known: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
@@ -83,6 +87,12 @@ class Encoder:
             for piece, a, b in zip(group, at, [*at[1:], len(data)], strict=True):
                 self.known[piece] = data[a:b]
 
+    def _forget(self) -> None:
+        """Drop the pieces that only one run of texts had: most are never met again."""
+        kept = {p: self.known[p] for p in self.met_again if p in self.known}
+        self.known = kept if len(kept) <= CACHED_PIECES // 2 else {}
+        self.met_again = set()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian integers of ``dtype``."""
         for run in text_runs(texts):
@@ -90,11 +100,15 @@ class Encoder:
 
     def _encode_run(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+            self._forget()
         split = [t.split(" ") for t in texts]
-        new = {p for s in split for p in s[1:]}.difference(self.known)
+        pieces = {p for s in split for p in s[1:]}
+        new = pieces.difference(self.known)
+        self.met_again |= pieces - new
         loose = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
-        self._learn(list(new - loose))
+        fresh = list(new - loose)
+        for at in range(0, len(fresh), LEARNED_AT_ONCE):
+            self._learn(fresh[at:at + LEARNED_AT_ONCE])
         out = []
         for text, (first, *rest) in zip(texts, split):
             if first[-1:].isspace() or loose and not loose.isdisjoint(rest):
@@ -196,24 +210,27 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     folder = shared_uri(docs.sparkSession,
                         folder or f"{work_root(docs.sparkSession)}/tokens/{uuid.uuid4().hex}")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer = Encoder(tokenizer_json), None
         end = np.array([end_id], encoder.dtype).tobytes()
         system, path = open_folder(folder)
         name = f"{uuid.uuid4().hex}.tokens.zst"
-        for batch in batches:
-            if writer is None and len(batch):
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches
+                      for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            if writer is None:
                 system.create_dir(path, recursive=True)
                 writer = TokenFileWriter(system.open_output_stream(
                     f"{path}/{name}", compression=None), encoder.dtype)
-            for key, data in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"].tolist())):
+            for key, data in zip(batch["doc_id"].to_pylist(),
+                                 encoder.encode(batch["text"].to_pylist())):
                 writer.add(key, data + end)
         if writer is not None:
             writer.finish()
             writer.stream.close()
-            yield pd.DataFrame({"folder": [folder], "file": [name],
-                                "first_id": [writer.doc_ids[0]], "last_id": [writer.doc_ids[-1]],
-                                "n_docs": [len(writer.doc_ids)], "n_tokens": [writer.tokens]})
+            yield pa.RecordBatch.from_pydict({
+                "folder": [folder], "file": [name], "first_id": [writer.doc_ids[0]],
+                "last_id": [writer.doc_ids[-1]], "n_docs": [len(writer.doc_ids)],
+                "n_tokens": [writer.tokens]})
 
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_ID)).alias("doc_id")
     rows = docs.select(key, text_or_empty(text).alias("text"))
@@ -221,7 +238,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
         F.sum(F.octet_length("text")), F.lit(0))).first()
     n_files = max(math.ceil(n_rows / rows_per_file), math.ceil(n_bytes / BYTES_PER_FILE),
                   docs.sparkSession.sparkContext.defaultParallelism)
-    files = save_table(rows.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id").mapInPandas(
+    files = save_table(rows.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
         write, "folder string, file string, first_id long, last_id long, n_docs long, n_tokens long"))
     before = Window.orderBy("first_id", "last_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

@@ -32,6 +32,19 @@ def test_pieces_encode_like_whole_texts(path, odd_docs):
         assert np.frombuffer(data, encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_pieces_met_once_are_forgotten_and_common_ones_stay(path, monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 50)
+    with open(path, encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    whole = Tokenizer.from_file(path)
+    for run in range(5):
+        text = "a common word " + " ".join(f"rare{run}x{i}" for i in range(40))
+        data, = encoder.encode([text])
+        assert np.frombuffer(data, encoder.dtype).tolist() == whole.encode(text).ids
+        assert len(encoder.known) <= 100 and "common" in encoder.known
+    assert "rare0x1" not in encoder.known
+
+
 def test_files_round_trip(spark, odd_docs, path):
     docs = odd_docs.unionByName(odd_docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
     manifest = write_token_files(docs, path)
