@@ -7,7 +7,10 @@ all edges and one that is the source of about two percent.
 import contextlib
 
 import models
+from graphweave.operators.iterate import PartitionedEdges, loop_settings
 from graphweave.plans import follow_ranking, follow_reports, web_jobs
+from graphweave.session import work_root
+from graphweave.storage import write_table
 from oracle import assert_same, duck
 from test_iterative_models import _close, _follow, _web
 
@@ -90,3 +93,12 @@ def test_a_join_at_a_hot_account_is_split(spark, medium):
         df = follow_reports.follow_triplets(spark, medium)
         df.collect()
         assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rounds_send_no_state_through_the_driver(spark):
+    edges = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    state = write_table(spark.range(1000).selectExpr("id", "id AS value"),
+                        f"{work_root(spark)}/small_state_of_a_round")
+    with loop_settings(spark), PartitionedEdges(edges, "src") as pe:
+        plan = pe.gather(state)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
