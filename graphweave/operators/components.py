@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, functions as F
 
 from ..session import work_root
-from ..storage import delete_path, write_table
+from ..storage import ScratchTables, delete_path, write_table
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -69,6 +69,38 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return result
 
 
+def numbered_within(edges: DataFrame, label: str, src: str = "src", dst: str = "dst"
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Many graphs as a single one whose vertices are plain numbers: ``(links, vertices)``.
+
+    Every value of ``label`` is a graph of its own, and a vertex is one in each of them.
+    ``vertices`` has ``number, label, id``, numbered in the order of the ids within each
+    label; ``links`` has the edges as numbers ``a, b``.  Numbers are joined, grouped and
+    sent far faster than pairs of label and id.  Rows with a null label or end are left out.
+    """
+    tables = ScratchTables(edges.sparkSession, "numbered")
+    keyed = edges.dropna(subset=[label, src, dst]).select(
+        F.col(label).alias("label"), F.col(src).alias("a_id"), F.col(dst).alias("b_id"))
+    vertices = tables.save(
+        keyed.select("label", F.explode(F.array("a_id", "b_id")).alias("id")).distinct()
+        .repartitionByRange("label", "id").sortWithinPartitions("label", "id")
+        .select(F.monotonically_increasing_id().alias("number"), "label", "id"))
+
+    def end(c: str) -> DataFrame:
+        return vertices.select("label", F.col("id").alias(f"{c}_id"), F.col("number").alias(c))
+
+    links = tables.save(keyed.join(end("a"), ["label", "a_id"]).join(end("b"), ["label", "b_id"])
+                        .select("a", "b"))
+    return links, vertices
+
+
+def named_again(found: DataFrame, group: str, vertices: DataFrame, label: str) -> DataFrame:
+    """``label, id`` and ``group`` for ``found``, which has numbers in ``id`` and ``group``."""
+    first = vertices.select(F.col("number").alias(group), F.col("id").alias("_group"))
+    return (found.withColumnRenamed("id", "number").join(vertices, "number").join(first, group)
+            .select(F.col("label").alias(label), "id", F.col("_group").alias(group)))
+
+
 def components_within(edges: DataFrame, label: str, src: str = "src", dst: str = "dst"
                       ) -> DataFrame:
     """Connected components of many graphs in one run: ``label, id, component``.
@@ -76,10 +108,5 @@ def components_within(edges: DataFrame, label: str, src: str = "src", dst: str =
     Every value of ``label`` is a graph of its own, and a vertex is one in each of them.
     Rows with a null label or end are left out.
     """
-    def vertex(end: str):
-        return F.struct(F.col(label).alias("label"), F.col(end).alias("id"))
-
-    keyed = edges.dropna(subset=[label, src, dst]).select(vertex(src).alias("a"),
-                                                          vertex(dst).alias("b"))
-    return connected_components(keyed, "a", "b").select(
-        F.col("id.label").alias(label), "id.id", F.col("component.id").alias("component"))
+    links, vertices = numbered_within(edges, label, src, dst)
+    return named_again(connected_components(links, "a", "b"), "component", vertices, label)

@@ -33,9 +33,9 @@ def group_growth(edges: DataFrame, steps: int, src: str = "src", dst: str = "dst
     first = tables.save(edges.filter(F.col(src) != F.col(dst)).groupBy(*ends)
                         .agg(F.min(step).cast("int").alias("step")).select("*", block))
 
-    before = components_within(
+    before = tables.save(components_within(
         first.filter(F.col("block") < last)
-        .withColumn("block", F.explode(F.sequence(F.col("block") + 1, F.lit(last)))), "block", "a", "b")
+        .withColumn("block", F.explode(F.sequence(F.col("block") + 1, F.lit(last)))), "block", "a", "b"))
     sizes = tables.save(before.groupBy("block", F.col("component").alias("id"))
                         .agg(F.count(F.lit(1)).alias("size")))
 

@@ -1,6 +1,6 @@
 import random
 
-from graphweave.operators.components import connected_components
+from graphweave.operators.components import connected_components, numbered_within
 
 
 def by_hand(edges):
@@ -28,3 +28,12 @@ def test_components_match_union_find(spark):
     got = {r["id"]: r["component"] for r in connected_components(df).collect()}
     assert got == by_hand(edges)
     assert connected_components(df.limit(0)).count() == 0
+
+
+def test_vertices_within_labels_become_numbers_in_the_order_of_their_ids(spark):
+    edges = spark.createDataFrame([("x", 5, 3), ("x", 3, 9), ("y", 9, 5), (None, 1, 2), ("y", None, 5)],
+                                  "rel string, src long, dst long")
+    links, vertices = numbered_within(edges, "rel")
+    assert dict(links.dtypes) == {"a": "bigint", "b": "bigint"} and links.count() == 3
+    ordered = [(r["label"], r["id"]) for r in vertices.orderBy("number").collect()]
+    assert ordered == [("x", 3), ("x", 5), ("x", 9), ("y", 5), ("y", 9)]
