@@ -6,7 +6,7 @@ import pytest
 from test_skew import settings
 
 import models
-from graphweave.operators.ranking import pagerank_fixed
+from graphweave.operators.ranking import pagerank_converged, pagerank_fixed
 from graphweave.storage import RoundStore
 
 
@@ -47,3 +47,12 @@ def test_pagerank_fixed_saves_a_row_per_block(spark, graph, saved_rows):
         ranks = {r.id: r.rank for r in pagerank_fixed(v, e, 4, 0.15, job="cells_fixed").collect()}
     _close(ranks, models.pagerank_fixed(ids, edges, 4, 0.15))
     assert max(saved_rows) <= 9
+
+
+def test_pagerank_converged_saves_a_row_per_block(spark, graph, saved_rows):
+    ids, edges, v, e = graph
+    with settings(spark, **{"spark.graphweave.edgesPerCell": "100"}):
+        ranks, _ = pagerank_converged(v, e, 0.01, 0.15, job="cells_converged")
+        ranks = {r.id: r.rank for r in ranks.collect()}
+    _close(ranks, models.pagerank_delta(ids, edges, 0.01, 0.15)[0])
+    assert max(saved_rows) <= 9
