@@ -6,7 +6,7 @@ import pytest
 from test_skew import settings
 
 import models
-from graphweave.operators.ranking import pagerank_converged, pagerank_fixed
+from graphweave.operators.ranking import hits, pagerank_converged, pagerank_fixed
 from graphweave.storage import RoundStore
 
 
@@ -56,3 +56,13 @@ def test_pagerank_converged_saves_a_row_per_block(spark, graph, saved_rows):
         ranks = {r.id: r.rank for r in ranks.collect()}
     _close(ranks, models.pagerank_delta(ids, edges, 0.01, 0.15)[0])
     assert max(saved_rows) <= 9
+
+
+def test_hits_saves_a_row_per_block(spark, graph, saved_rows):
+    ids, edges, v, e = graph
+    with settings(spark, **{"spark.graphweave.edgesPerCell": "100"}):
+        scores = hits(v, e, 2, job="cells_hits")[0].collect()
+    hub, authority = models.hits(ids, edges, 2)
+    _close({r.id: r.hub for r in scores}, hub)
+    _close({r.id: r.authority for r in scores}, authority)
+    assert max(saved_rows) <= 9
