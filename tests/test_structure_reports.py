@@ -9,9 +9,11 @@ import pytest
 import models
 from graphweave.operators.as_of import as_of_join
 from graphweave.operators.communities import communities
+from graphweave.operators.reach import audience_sizes
 from graphweave.operators.recommend import recommend
 from graphweave.operators.triangles import triangle_counts
 from graphweave.plans import follow_history, follow_structure, trade_jobs, web_jobs
+from graphweave.storage import ScratchTables
 from oracle import assert_same, duck
 from test_components import by_hand as components_by_hand
 
@@ -157,6 +159,22 @@ def test_audience_estimates_are_close(spark, medium):
             assert abs(r[f"within_{k}"] - exact) <= max(2, 0.1 * exact), (r, exact)
 
 
+def test_audience_stores_sketches_only_for_further_steps(spark, monkeypatch):
+    stored = []
+    save = ScratchTables.save
+
+    def noted(self, df):
+        stored.append(df.columns)
+        return save(self, df)
+
+    monkeypatch.setattr(ScratchTables, "save", noted)
+    # A chain that starts at 1, which nobody enters, and runs into a cycle.
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 5), (5, 3), (1, 5)], "src long, dst long")
+    assert {tuple(r) for r in audience_sizes(edges).collect()} == {
+        (2, 1, 1, 1), (3, 2, 4, 4), (4, 1, 3, 4), (5, 2, 3, 4)}
+    assert stored == [["a", "id"], ["id", "seen"], ["id", "seen"], ["id", "within_3"]]
+
+
 def cores_by_hand(pairs, ids):
     near = {v: set() for v in ids}
     for a, b in pairs:
