@@ -4,10 +4,12 @@ import random
 
 import pytest
 from test_skew import settings
+from test_structure_reports import cores_by_hand
 
 import models
+from graphweave.operators.cores import core_numbers
 from graphweave.operators.ranking import hits, pagerank_converged, pagerank_fixed
-from graphweave.storage import RoundStore
+from graphweave.storage import RoundStore, ScratchTables
 
 
 @pytest.fixture()
@@ -66,3 +68,21 @@ def test_hits_saves_a_row_per_block(spark, graph, saved_rows):
     _close({r.id: r.hub for r in scores}, hub)
     _close({r.id: r.authority for r in scores}, authority)
     assert max(saved_rows) <= 9
+
+
+def test_core_numbers_save_a_row_per_block(spark, graph, monkeypatch):
+    ids, edges, _, e = graph
+    rows = []
+    save = ScratchTables.save_counting
+
+    def counted(self, df, condition=None):
+        out = save(self, df, condition)
+        if condition is not None:
+            rows.append(out[0].count())
+        return out
+
+    monkeypatch.setattr(ScratchTables, "save_counting", counted)
+    with settings(spark, **{"spark.graphweave.edgesPerCell": "1000"}):
+        got = {r.id: r.core for r in core_numbers(e).collect()}
+    assert got == {v: k for v, k in cores_by_hand(edges, ids).items() if k}
+    assert rows and max(rows) <= 8
