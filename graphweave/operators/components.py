@@ -41,12 +41,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         r = len(pointers)
 
         def rank(c: str):
-            return F.struct(F.xxhash64(F.col(c), F.lit(r)).alias("h"), F.col(c).alias("to"))
+            return F.xxhash64(F.col(c), F.lit(r))
 
+        # Two plain numbers per vertex: Spark sorts the rows to find the smallest struct.
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         to = (both.groupBy(F.col("a").alias("id"))
-              .agg(F.min(rank("b")).alias("best"), F.min(rank("a")).alias("own"))
-              .select("id", F.least("best", "own")["to"].alias("to")))
+              .agg(F.min_by("b", rank("b")).alias("best"), F.min(rank("b")).alias("rank"))
+              .select("id", F.least(
+                  F.struct("rank", F.col("best").alias("to")),
+                  F.struct(rank("id").alias("rank"), F.col("id").alias("to")))["to"].alias("to")))
         to = write_table(to, f"{root}/to-{r}")
         pointers.append(to)
         moved = (links.filter("a != b")

@@ -1,5 +1,6 @@
 import random
 
+from graphweave.operators import components
 from graphweave.operators.components import connected_components, numbered_within
 
 
@@ -37,3 +38,18 @@ def test_vertices_within_labels_become_numbers_in_the_order_of_their_ids(spark):
     assert dict(links.dtypes) == {"a": "bigint", "b": "bigint"} and links.count() == 3
     ordered = [(r["label"], r["id"]) for r in vertices.orderBy("number").collect()]
     assert ordered == [("x", 3), ("x", 5), ("x", 9), ("y", 5), ("y", 9)]
+
+
+def test_neighbours_are_compared_without_sorting(spark, monkeypatch):
+    plans = []
+    write = components.write_table
+
+    def planned(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(components, "write_table", planned)
+    edges = spark.createDataFrame([(1, 2), (3, 2), (5, 5)], "src long, dst long")
+    got = {r.id: r.component for r in components.connected_components(edges).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 5: 5}
+    assert plans and not any("SortAggregate" in plan for plan in plans)
